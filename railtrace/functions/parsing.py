@@ -70,3 +70,14 @@ def service_day_start(c: Column | str) -> Column:
 def seconds_between(later: Column | str, earlier: Column | str) -> Column:
     """Whole seconds from ``earlier`` to ``later`` (both timestamps)."""
     return F.unix_seconds(_col(later)) - F.unix_seconds(_col(earlier))
+
+
+def epoch_digits_to_timestamp(c: Column | str) -> Column:
+    """Epoch seconds written as trimmed digits (no sign), as a timestamp."""
+    text = F.trim(_col(c))
+    return seconds_to_timestamp(F.when(text.rlike(DIGITS_ONLY), text.try_cast("bigint")))
+
+
+def local_hour(ts: Column | str, offset_seconds: int) -> Column:
+    """Hour of day (0-23) of an instant on a clock ``offset_seconds`` east of UTC."""
+    return (F.pmod(F.unix_seconds(_col(ts)) + F.lit(offset_seconds), F.lit(SECONDS_PER_DAY)) / 3600).cast("int")

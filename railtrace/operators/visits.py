@@ -54,19 +54,22 @@ def visit_pings(pings: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def stop_visits(pings: DataFrame) -> DataFrame:
+def stop_visits(pings: DataFrame, extra_columns: tuple[str, ...] = (), extra_aggs: tuple = ()) -> DataFrame:
     """One row per (start_date, trip_id, sequence); null keys group together.
 
     ``arrival_time`` is the earliest and ``departure_time`` the latest vehicle
     time of the visit; ``producer_timestamp_ts`` the latest producer time.
+    ``extra_aggs`` over ``extra_columns`` ride along in the same aggregation,
+    so features that need other ping columns cost no second pass.
     """
     return (
-        visit_pings(pings)
+        visit_pings(pings, *extra_columns)
         .groupBy(*VISIT_KEY)
         .agg(
             F.min("vehicle_time").alias("arrival_time"),
             F.max("vehicle_time").alias("departure_time"),
             F.max("producer_time").alias("producer_timestamp_ts"),
+            *extra_aggs,
         )
     )
 
