@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from railtrace.jobs.visits import eta_frame
 from railtrace.operators.visits import VISIT_KEY
 from railtrace.plans import models, training
-from railtrace.session import prepare, storage_root
+from railtrace.session import prepare, run_folder, storage_root
 from railtrace.sources.tables import PREDICTION_REQUESTS, read_table
 
 METRICS_SCHEMA = T.StructType(
@@ -53,9 +53,16 @@ def _split(prep: training.TrainingPrep) -> tuple[DataFrame, DataFrame]:
 
 
 def training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Model rows with trip codes, calendar features and the seeded split."""
+    """Model rows with trip codes, calendar features and the seeded split.
+
+    Also stores the preparation audit and the trip dictionary for scoring.
+    """
     prepare(spark)
-    return _prep(spark, tables_dir).training_set()
+    prep = _prep(spark, tables_dir)
+    folder = run_folder(spark, "training_set")
+    training.cleaning_audit(prep).write.mode("overwrite").parquet(f"{folder}/audit")
+    prep.dictionary.write.mode("overwrite").parquet(f"{folder}/dictionary")
+    return prep.training_set()
 
 
 def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,7 +187,7 @@ def _complete(spark: SparkSession, home: str) -> bool:
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
 
-def run_training(spark: SparkSession, tables_dir: str, parallelism: int = 3) -> DataFrame:
+def run_training(spark: SparkSession, tables_dir: str, parallelism: int | None = None) -> DataFrame:
     """Baseline, default boosted model and the nine-point search; saves the winner.
 
     Returns the twelve recorded runs.

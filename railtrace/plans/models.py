@@ -173,9 +173,16 @@ def grid(depths: Sequence[int] = GRID_DEPTHS, rates: Sequence[float] = GRID_RATE
 
 
 def fit_grid(
-    points: Sequence[GridPoint], train: DataFrame, test: DataFrame, parallelism: int = 3
+    points: Sequence[GridPoint], train: DataFrame, test: DataFrame, parallelism: int | None = None
 ) -> list[tuple[GridPoint, PipelineModel, dict]]:
-    """Fit every grid point (a few at a time) and measure each on ``test``."""
+    """Fit every grid point and measure each on ``test``.
+
+    Fits are submitted from several threads at once (by default one per
+    point, up to the cluster's default parallelism): each boosting round is
+    a chain of small jobs, so concurrent fits keep the executors busy.
+    """
+    if parallelism is None:
+        parallelism = min(len(points), train.sparkSession.sparkContext.defaultParallelism)
 
     def one(point: GridPoint):
         model = fit_pipeline(boosted_trees(point.depth, point.rate, point.trees), train)
