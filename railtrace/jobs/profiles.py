@@ -87,3 +87,15 @@ def profile_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Column profile of the ping log."""
     prepare(spark)
     return quality.profile_table(read_table(spark, tables_dir, PING_LOG))
+
+
+def route_day_punctuality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """On-time, early and late visits per route and service day (within one minute)."""
+    eta = eta_frame(spark, tables_dir, "corrected")
+    routes = visit_ops.run_routes(read_table(spark, tables_dir, PING_LOG))
+    return profiles.route_day_punctuality(eta, routes)
+
+
+def delay_propagation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delay added or recovered on each observed segment of every run."""
+    return profiles.delay_propagation(eta_frame(spark, tables_dir, "corrected"))

@@ -255,6 +255,59 @@ def unscheduled_runs(pings: DataFrame, stop_times: DataFrame) -> DataFrame:
     )
 
 
+#: A visit within this many seconds of its scheduled arrival is on time.
+ON_TIME_SECONDS = 60
+
+
+def route_day_punctuality(eta_corrected: DataFrame, routes: DataFrame, window_seconds: int = ON_TIME_SECONDS) -> DataFrame:
+    """Share of visits per (route, service day) arriving within ``window_seconds`` of the timetable."""
+    rows = eta_corrected.where(F.col("arrival_time").isNotNull() & F.col("scheduled_arrival_time").isNotNull())
+    delay = F.unix_seconds(rows["arrival_time"]) - F.unix_seconds(rows["scheduled_arrival_time"])
+    joined = rows.join(routes, _null_safe_on(rows, routes, RUN_KEY), "left").select(
+        routes["route_id"], rows["start_date"], delay.alias("delay")
+    )
+    return (
+        joined.groupBy("route_id", "start_date")
+        .agg(
+            F.count(F.lit(1)).alias("visits"),
+            F.count_if(F.abs("delay") <= window_seconds).alias("on_time"),
+            F.count_if(F.col("delay") < -window_seconds).alias("early"),
+            F.count_if(F.col("delay") > window_seconds).alias("late"),
+        )
+        .withColumn("on_time_share", F.col("on_time") / F.col("visits"))
+    )
+
+
+def delay_propagation(eta_corrected: DataFrame) -> DataFrame:
+    """Arrival delay at both ends of each observed segment and the delay the segment added.
+
+    Segments join consecutive visits of a run (by sequence, then schedule)
+    that both have an arrival and a scheduled arrival; a negative
+    ``delay_added_second`` means time was recovered.
+    """
+    rows = eta_corrected.where(
+        F.col("start_date").isNotNull()
+        & F.col("trip_id").isNotNull()
+        & F.col("current_stop_sequence").isNotNull()
+        & F.col("arrival_time").isNotNull()
+        & F.col("scheduled_arrival_time").isNotNull()
+    ).select(
+        *VISIT_KEY,
+        "scheduled_arrival_time",
+        (F.unix_seconds("arrival_time") - F.unix_seconds("scheduled_arrival_time")).alias("arrival_delay_second"),
+    )
+    w = Window.partitionBy(*RUN_KEY).orderBy("current_stop_sequence", "scheduled_arrival_time")
+    return (
+        rows.select(
+            *VISIT_KEY,
+            F.lead("current_stop_sequence").over(w).alias("next_stop_sequence"),
+            "arrival_delay_second",
+            F.lead("arrival_delay_second").over(w).alias("next_arrival_delay_second"),
+        )
+        .where(F.col("next_stop_sequence").isNotNull())
+        .withColumn("delay_added_second", F.col("next_arrival_delay_second") - F.col("arrival_delay_second"))
+    )
+
 # Reference statements of the profiles above, in DuckDB SQL, for tests.
 _ROUTES = "routes AS (SELECT start_date, trip_id, min(route_id) AS route_id FROM vehicle_positions GROUP BY ALL)"
 _STATIONS = "stations AS (SELECT trip_id, seq, min(stop_id) AS stop_id FROM times WHERE seq IS NOT NULL GROUP BY ALL)"
@@ -362,3 +415,27 @@ SELECT start_date, trip_id, count(*) AS pings,
 FROM pings
 WHERE trip_id IS NOT NULL AND trip_id NOT IN (SELECT trip_id FROM stop_times)
 GROUP BY 1, 2"""
+
+ROUTE_DAY_PUNCTUALITY_SQL = f"""WITH {_q.eta_cte('corrected')}, {_ROUTES}
+SELECT r.route_id, e.start_date, count(*) AS visits,
+       count(*) FILTER (WHERE abs(e.arr - e.sa) <= 60) AS on_time,
+       count(*) FILTER (WHERE e.arr - e.sa < -60) AS early,
+       count(*) FILTER (WHERE e.arr - e.sa > 60) AS late,
+       count(*) FILTER (WHERE abs(e.arr - e.sa) <= 60) / count(*) AS on_time_share
+FROM eta e LEFT JOIN routes r
+  ON e.start_date IS NOT DISTINCT FROM r.start_date AND e.trip_id IS NOT DISTINCT FROM r.trip_id
+WHERE e.arr IS NOT NULL AND e.sa IS NOT NULL
+GROUP BY 1, 2"""
+
+DELAY_PROPAGATION_SQL = f"""WITH {_q.eta_cte('corrected')},
+rows AS (
+    SELECT start_date, trip_id, seq, sa, arr - sa AS d FROM eta
+    WHERE start_date IS NOT NULL AND trip_id IS NOT NULL AND seq IS NOT NULL AND arr IS NOT NULL AND sa IS NOT NULL
+),
+nxt AS (
+    SELECT *, lead(seq) OVER w AS next_seq, lead(d) OVER w AS next_d
+    FROM rows WINDOW w AS (PARTITION BY start_date, trip_id ORDER BY seq, sa)
+)
+SELECT start_date, trip_id, seq AS current_stop_sequence, next_seq AS next_stop_sequence, d AS arrival_delay_second,
+       next_d AS next_arrival_delay_second, next_d - d AS delay_added_second
+FROM nxt WHERE next_seq IS NOT NULL"""

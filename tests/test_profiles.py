@@ -19,6 +19,8 @@ CASES = [
     (jobs.late_visit_changes, profiles.LATE_VISIT_CHANGES_SQL),
     (jobs.unscheduled_runs, profiles.UNSCHEDULED_RUNS_SQL),
     (jobs.ping_quality_report, quality.PING_QUALITY_REPORT_SQL),
+    (jobs.route_day_punctuality, profiles.ROUTE_DAY_PUNCTUALITY_SQL),
+    (jobs.delay_propagation, profiles.DELAY_PROPAGATION_SQL),
 ]
 
 
