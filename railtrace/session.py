@@ -63,3 +63,18 @@ def storage_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of one job, below the shared root."""
     return f"{storage_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def object_store_settings(endpoint: str, path_style: bool = True) -> dict[str, str]:
+    """Settings that let sources and sinks use ``s3a://`` paths on an S3-compatible store.
+
+    Credentials are not set here; the default provider chain picks them up
+    from the environment or instance profile. Pass the result to
+    ``SparkSession.builder.config(map=...)`` (the S3A connector must be on
+    the classpath).
+    """
+    return {
+        "spark.hadoop.fs.s3a.endpoint": endpoint,
+        "spark.hadoop.fs.s3a.path.style.access": str(path_style).lower(),
+        "spark.hadoop.fs.s3a.impl": "org.apache.hadoop.fs.s3a.S3AFileSystem",
+    }

@@ -26,3 +26,22 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One landed source table."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def read_text_csv(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+    """A header CSV (such as a timetable's ``stop_times.txt``) with every field kept as text.
+
+    No type inference: stop ids keep leading zeros and clocks past 23:59:59
+    stay clocks. Columns are picked by header name, so their order in the
+    file does not matter.
+    """
+    df = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
+    return df.select(*columns) if columns else df
+
+
+def table_query(spark: SparkSession, name_or_sql: str) -> DataFrame:
+    """A catalog table by name, or the result of a SQL statement; rows stay distributed."""
+    text = name_or_sql.strip()
+    if " " in text or "\n" in text:
+        return spark.sql(text)
+    return spark.table(text)

@@ -117,3 +117,13 @@ def test_csv_sources_stay_text(spark, tmp_path):
     assert out[0].row_count == 1 and out[0].column_count == 4
     row = spark.table("csv_check.stop_times_csv").first()
     assert (row.arrival_time, row.stop_id) == ("25:10:00", "07012")
+
+
+def test_text_csv_reader_keeps_text_and_picks_by_name(spark, tmp_path):
+    from railtrace.sources.tables import read_text_csv
+
+    # A made-up timetable file with its columns in an unusual order.
+    path = tmp_path / "stop_times.txt"
+    path.write_text("stop_sequence,stop_id,trip_id,arrival_time\n1,001,T1,5:00:00\n2,07012,T1,25:10:00\n")
+    rows = read_text_csv(spark, str(path), ["trip_id", "arrival_time", "stop_id", "stop_sequence"]).collect()
+    assert [tuple(r) for r in rows] == [("T1", "5:00:00", "001", "1"), ("T1", "25:10:00", "07012", "2")]
