@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from railtrace.functions import sql_fragments as _q
 from railtrace.functions.series import with_neighbours, with_running_count
+from railtrace.session import storage_root
 
 HOUR = 3600
 #: Broker metrics are scraped every 15 seconds.
@@ -132,6 +133,7 @@ def sustained_alerts(
     the previous; a missed scrape ends it. NaN is never low.
     """
     keys = ["instance"]
+    storage_root(samples.sparkSession)
     low = samples.where(F.col("metric") == metric).select(
         "instance", "ts", F.coalesce(F.col("value") < threshold, F.lit(False)).alias("low")
     )
@@ -140,7 +142,8 @@ def sustained_alerts(
         F.coalesce(F.col("_prev_low"), F.lit(False))
         & ((F.unix_micros("ts") - F.unix_micros("_prev_ts")) <= step_seconds * 1_000_000)
     )
-    rows = rows.withColumn("_starts", F.col("low") & ~continues)
+    # Stored once: the running count reads these rows twice (per row and per bucket).
+    rows = rows.withColumn("_starts", F.col("low") & ~continues).checkpoint(eager=True)
     rows = with_running_count(rows, keys, "ts", "_starts", "_stretch")
     stretches = (
         rows.where("low")
