@@ -8,7 +8,7 @@ from railtrace.jobs.visits import eta_frame
 from railtrace.operators import features as feat
 from railtrace.operators import timetable as timetable_ops
 from railtrace.operators import visits as visit_ops
-from railtrace.session import prepare
+from railtrace.session import prepare, storage_root
 from railtrace.sources.tables import PING_LOG, STATIONS, TIMETABLE, read_table
 
 
@@ -57,7 +57,9 @@ def segment_speed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Z-scores and min-max scaling of distance to next stop and speed."""
-    frame = _speed_frame(spark, tables_dir).drop("speed_source")
+    storage_root(spark)
+    # Stored once: the statistics and the scaling both read these rows.
+    frame = _speed_frame(spark, tables_dir).drop("speed_source").checkpoint(eager=True)
     return feat.scale_columns(frame, {"distance_m": "distance", "speed_mps": "speed"})
 
 

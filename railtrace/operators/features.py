@@ -152,14 +152,15 @@ def one_hot_features(labelled: DataFrame, routes: DataFrame) -> DataFrame:
     """One-hot arrays of the run's route and the visit's time of day.
 
     ``labelled`` is the output of :func:`time_of_day`; ``routes`` holds one
-    ``route_id`` per run. Route categories are the distinct routes in code
-    point order, gathered into a single one-row frame (routes are a small,
-    fixed dimension) that is broadcast to every task.
+    ``route_id`` per run (every run has visits, so its routes are exactly
+    the routes of all visits). Route categories, in code point order, are
+    gathered from the run routes into a one-row frame (routes are a small,
+    fixed dimension) and broadcast to every task.
     """
     rows = labelled.join(routes, [labelled[c].eqNullSafe(routes[c]) for c in RUN_KEY], "left").select(
         *[labelled[c] for c in VISIT_KEY], routes["route_id"], "time_of_day"
     )
-    categories = rows.agg(F.sort_array(F.collect_set("route_id")).alias("route_categories"))
+    categories = routes.agg(F.sort_array(F.collect_set("route_id")).alias("route_categories"))
     tod = F.array(*[F.lit(x) for x in TIME_OF_DAY_ORDER])
     return rows.crossJoin(F.broadcast(categories)).select(
         *VISIT_KEY,
