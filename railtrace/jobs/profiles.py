@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from railtrace.jobs.visits import eta_frame
+from railtrace.operators import eta as eta_ops
 from railtrace.operators import profiles, quality
 from railtrace.operators import timetable as timetable_ops
 from railtrace.operators import visits as visit_ops
@@ -17,11 +18,18 @@ from railtrace.sources.tables import PING_LOG, STATIONS, TIMETABLE, read_table
 DEFAULT_AS_OF = dt.datetime(2026, 3, 15, 0, 0, 0)
 
 
+def _eta_with_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corrected ETA rows carrying their run's route, from one pass over the pings."""
+    prepare(spark)
+    visits = visit_ops.stop_visits(read_table(spark, tables_dir, PING_LOG), ("route_id",), (profiles.visit_route_agg(),))
+    typed = timetable_ops.typed_stop_times(read_table(spark, tables_dir, TIMETABLE))
+    eta = eta_ops.eta_features(visits, typed, "corrected", carry=(profiles.VISIT_ROUTE,))
+    return profiles.with_run_route(eta)
+
+
 def route_hour_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Arrival delay per route and local scheduled hour."""
-    eta = eta_frame(spark, tables_dir, "corrected")
-    routes = visit_ops.run_routes(read_table(spark, tables_dir, PING_LOG))
-    return profiles.route_hour_delays(eta, routes)
+    return profiles.route_hour_delays(_eta_with_routes(spark, tables_dir))
 
 
 def stop_dwell_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,9 +99,7 @@ def profile_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def route_day_punctuality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """On-time, early and late visits per route and service day (within one minute)."""
-    eta = eta_frame(spark, tables_dir, "corrected")
-    routes = visit_ops.run_routes(read_table(spark, tables_dir, PING_LOG))
-    return profiles.route_day_punctuality(eta, routes)
+    return profiles.route_day_punctuality(_eta_with_routes(spark, tables_dir))
 
 
 def delay_propagation(spark: SparkSession, tables_dir: str) -> DataFrame:

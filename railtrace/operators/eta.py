@@ -84,8 +84,12 @@ def eta_features(
     typed_times: DataFrame,
     mode: str = "compat",
     zone_offset_seconds: int = SERVICE_ZONE_OFFSET_SECONDS,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Stop visits with schedule, next observed visit, travel times and delay."""
+    """Stop visits with schedule, next observed visit, travel times and delay.
+
+    ``carry`` names extra visit columns to pass through to the output.
+    """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, got {mode!r}")
     z = F.lit(zone_offset_seconds)
@@ -114,6 +118,7 @@ def eta_features(
         F.col("producer_timestamp_ts").alias("producer_timestamp"),
         "_s_arr",
         "_s_dep",
+        *carry,
     )
     with_next = based.select(
         "*",
@@ -134,6 +139,7 @@ def eta_features(
         ),
         "departure_delay_time_second",
         "producer_timestamp",
+        *carry,
     )
 
 

@@ -31,11 +31,29 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     return cond
 
 
-def route_hour_delays(eta_corrected: DataFrame, routes: DataFrame) -> DataFrame:
-    """Arrival delay per (route, local scheduled hour)."""
+#: Visit-level aggregate that lets each run's route ride along with its visits.
+VISIT_ROUTE = "_visit_route"
+
+
+def visit_route_agg() -> Column:
+    """Smallest route among a visit's pings (an aggregate over pings)."""
+    return F.min("route_id").alias(VISIT_ROUTE)
+
+
+def with_run_route(rows: DataFrame) -> DataFrame:
+    """Adds ``route_id``: the smallest visit route of the row's run (null keys form one run).
+
+    Rows are already partitioned by run for the ETA window, so this adds no
+    shuffle and no second pass over the pings.
+    """
+    return rows.withColumn("route_id", F.min(VISIT_ROUTE).over(Window.partitionBy(*RUN_KEY))).drop(VISIT_ROUTE)
+
+
+def route_hour_delays(eta_corrected: DataFrame) -> DataFrame:
+    """Arrival delay per (route, local scheduled hour); rows carry their run's ``route_id``."""
     rows = eta_corrected.where(F.col("arrival_time").isNotNull() & F.col("scheduled_arrival_time").isNotNull())
-    joined = rows.join(routes, _null_safe_on(rows, routes, RUN_KEY), "left").select(
-        routes["route_id"],
+    joined = rows.select(
+        "route_id",
         local_hour(rows["scheduled_arrival_time"], SERVICE_ZONE_OFFSET_SECONDS).alias("local_hour"),
         (F.unix_seconds(rows["arrival_time"]) - F.unix_seconds(rows["scheduled_arrival_time"])).alias("delay"),
     )
@@ -259,13 +277,14 @@ def unscheduled_runs(pings: DataFrame, stop_times: DataFrame) -> DataFrame:
 ON_TIME_SECONDS = 60
 
 
-def route_day_punctuality(eta_corrected: DataFrame, routes: DataFrame, window_seconds: int = ON_TIME_SECONDS) -> DataFrame:
-    """Share of visits per (route, service day) arriving within ``window_seconds`` of the timetable."""
+def route_day_punctuality(eta_corrected: DataFrame, window_seconds: int = ON_TIME_SECONDS) -> DataFrame:
+    """Visits per (route, service day) early, on time (within ``window_seconds``) or late.
+
+    Rows carry their run's ``route_id``.
+    """
     rows = eta_corrected.where(F.col("arrival_time").isNotNull() & F.col("scheduled_arrival_time").isNotNull())
     delay = F.unix_seconds(rows["arrival_time"]) - F.unix_seconds(rows["scheduled_arrival_time"])
-    joined = rows.join(routes, _null_safe_on(rows, routes, RUN_KEY), "left").select(
-        routes["route_id"], rows["start_date"], delay.alias("delay")
-    )
+    joined = rows.select("route_id", "start_date", delay.alias("delay"))
     return (
         joined.groupBy("route_id", "start_date")
         .agg(
