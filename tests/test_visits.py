@@ -25,3 +25,30 @@ CASES = [
 def test_matches_sql(spark, request, source, job, sql):
     tables_dir = request.getfixturevalue(source)
     assert assert_same_rows(job(spark, tables_dir), tables_dir, sql) > 0
+
+
+def test_refresh_twice_gives_identical_layers(spark, sf001):
+    from railtrace.plans.layers import LAYER_ORDER, refresh_layers
+    from railtrace.session import run_folder
+
+    sources = [spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("vehicle_positions", "stop_times", "stops")]
+    a, b = run_folder(spark, "refresh"), run_folder(spark, "refresh")
+    counts_a = {r.table_name: r.row_count for r in refresh_layers(spark, *sources, a).collect()}
+    counts_b = {r.table_name: r.row_count for r in refresh_layers(spark, *sources, b).collect()}
+    assert counts_a == counts_b and list(counts_a) == LAYER_ORDER
+    for name in LAYER_ORDER:
+        x, y = spark.read.parquet(f"{a}/{name}"), spark.read.parquet(f"{b}/{name}")
+        assert x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0
+
+
+def test_stored_gold_table_is_sorted_by_run(spark, sf001):
+    import pyarrow.dataset as ds
+
+    stored = jobs.eta_features(spark, sf001)
+    path = stored.inputFiles()[0].rsplit("/", 1)[0].replace("file:", "")
+    table = ds.dataset(path, format="parquet").to_table(columns=["start_date", "trip_id", "current_stop_sequence"])
+    keys = [
+        (d is not None, d or "", t is not None, t or "", s is not None, s if s is not None else 0)
+        for d, t, s in zip(*(table.column(c).to_pylist() for c in table.column_names))
+    ]
+    assert keys == sorted(keys)
