@@ -22,7 +22,7 @@ def stop_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild and store the stop-visit table; return the stored rows."""
     prepare(spark)
     visits = visit_ops.stop_visits(read_table(spark, tables_dir, PING_LOG))
-    return layers.materialize(visits, f"{run_folder(spark, 'stop_visits')}/silver_vehicle_positions", sort_runs=True)
+    return layers.materialize(visits, f"{run_folder(spark, 'stop_visits')}/silver_vehicle_positions", sort_runs="local")
 
 
 def typed_stop_times(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def eta_frame(spark: SparkSession, tables_dir: str, mode: str = "compat") -> Dat
 def eta_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild and store the gold ETA table (compatible mode), sorted by run."""
     gold = eta_frame(spark, tables_dir, "compat")
-    return layers.materialize(gold, f"{run_folder(spark, 'eta_features')}/gold_eta_features", sort_runs=True)
+    return layers.materialize(gold, f"{run_folder(spark, 'eta_features')}/gold_eta_features", sort_runs="global")
 
 
 def eta_features_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -143,13 +143,14 @@ def eta_features(
     )
 
 
+def run_order_columns() -> list:
+    """Stored order of visit-grained tables: date, trip and sequence, nulls first."""
+    return [F.col(c).asc_nulls_first() for c in VISIT_KEY]
+
+
 def sort_by_run(df: DataFrame) -> DataFrame:
     """Global order by date, trip and sequence, nulls first (for stored tables)."""
-    return df.orderBy(
-        F.col("start_date").asc_nulls_first(),
-        F.col("trip_id").asc_nulls_first(),
-        F.col("current_stop_sequence").asc_nulls_first(),
-    )
+    return df.orderBy(*run_order_columns())
 
 
 # Reference statements of the ETA table in both modes, in DuckDB SQL, for tests.

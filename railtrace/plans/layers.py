@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railtrace.functions import sql_fragments as _q
-from railtrace.operators.eta import eta_features, sort_by_run
+from railtrace.operators.eta import eta_features, run_order_columns, sort_by_run
 from railtrace.operators.timetable import typed_stop_times
 from railtrace.operators.visits import stop_visits
 
@@ -26,9 +26,20 @@ LAYER_ORDER = [
 ]
 
 
-def materialize(df: DataFrame, path: str, sort_runs: bool = False) -> DataFrame:
-    """Overwrite the table at ``path`` with ``df`` and return the stored table."""
-    out = sort_by_run(df) if sort_runs else df
+def materialize(df: DataFrame, path: str, sort_runs: str | None = None) -> DataFrame:
+    """Overwrite the table at ``path`` with ``df`` and return the stored table.
+
+    ``sort_runs="global"`` stores rows in one total order by date, trip and
+    sequence (a range-partitioned sort); ``"local"`` only sorts each file,
+    which clusters runs for compression and min/max statistics without a
+    shuffle.
+    """
+    if sort_runs == "global":
+        out = sort_by_run(df)
+    elif sort_runs == "local":
+        out = df.sortWithinPartitions(*run_order_columns())
+    else:
+        out = df
     out.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
@@ -48,7 +59,7 @@ def refresh_layers(
     stored["bronze_stop_times"] = materialize(stop_times, f"{target}/bronze_stop_times")
     stored["bronze_stops"] = materialize(stops, f"{target}/bronze_stops")
     stored["silver_vehicle_positions"] = materialize(
-        stop_visits(stored["bronze_vehicle_positions"]), f"{target}/silver_vehicle_positions", sort_runs=True
+        stop_visits(stored["bronze_vehicle_positions"]), f"{target}/silver_vehicle_positions", sort_runs="local"
     )
     stored["silver_stop_times"] = materialize(
         typed_stop_times(stored["bronze_stop_times"]), f"{target}/silver_stop_times"
@@ -56,7 +67,7 @@ def refresh_layers(
     stored["gold_eta_features"] = materialize(
         eta_features(stored["silver_vehicle_positions"], stored["silver_stop_times"], mode),
         f"{target}/gold_eta_features",
-        sort_runs=True,
+        sort_runs="global",
     )
     counts = None
     for name in LAYER_ORDER:

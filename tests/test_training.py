@@ -79,3 +79,19 @@ def test_grid_order():
     assert [(p.index, p.depth, p.rate) for p in points][:2] == [(0, 3, 0.01), (1, 3, 0.05)]
     assert (points[8].depth, points[8].rate) == (7, 0.1)
     assert points[4].run_name == "Boosted md=5, lr=0.05"
+
+
+def test_mean_model_falls_back_to_the_overall_mean(spark):
+    train = spark.createDataFrame(
+        [("a", 100.0), ("a", 120.0), ("b", 200.0)], "k string, travel_time_second double"
+    )
+    test = spark.createDataFrame([("a",), ("c",), (None,)], "k string")
+    model = models.fit_mean_model(train, keys=["k"])
+    got = {r.k: r.prediction for r in model.predict(test).collect()}
+    assert got == {"a": 110.0, "c": 140.0, None: 140.0}
+
+
+def test_best_of_prefers_the_earlier_grid_point_on_ties():
+    points = models.grid()
+    results = [(points[2], None, {"rmse": 5.0}), (points[1], None, {"rmse": 5.0}), (points[0], None, {"rmse": 6.0})]
+    assert models.best_of(results)[0].index == 1
