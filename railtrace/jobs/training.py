@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from railtrace.functions.storage import path_exists
 from railtrace.jobs.visits import eta_frame
 from railtrace.operators.visits import VISIT_KEY
 from railtrace.plans import models, training
@@ -41,11 +42,12 @@ def model_home(spark: SparkSession, tables_dir: str) -> str:
     return f"{storage_root(spark)}/models/travel_time-{tag}"
 
 
-def _prep(spark: SparkSession, tables_dir: str) -> training.TrainingPrep:
+def prepared_training(spark: SparkSession, tables_dir: str) -> training.TrainingPrep:
+    """Cleaning flags, fences, trip dictionary and model rows for the sources in ``tables_dir``."""
     return training.prepare_training(eta_frame(spark, tables_dir, "compat"))
 
 
-def _split(prep: training.TrainingPrep) -> tuple[DataFrame, DataFrame]:
+def split_rows(prep: training.TrainingPrep) -> tuple[DataFrame, DataFrame]:
     """Train and test rows, each cut to partitions sized for iterative fitting."""
     train = models.right_size(prep.rows.where(F.col("split") == "train")).persist()
     test = models.right_size(prep.rows.where(F.col("split") == "test")).persist()
@@ -58,7 +60,7 @@ def training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     Also stores the preparation audit and the trip dictionary for scoring.
     """
     prepare(spark)
-    prep = _prep(spark, tables_dir)
+    prep = prepared_training(spark, tables_dir)
     folder = run_folder(spark, "training_set")
     training.cleaning_audit(prep).write.mode("overwrite").parquet(f"{folder}/audit")
     prep.dictionary.write.mode("overwrite").parquet(f"{folder}/dictionary")
@@ -68,13 +70,13 @@ def training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows entering, surviving each cleaning step, and per split."""
     prepare(spark)
-    return training.cleaning_audit(_prep(spark, tables_dir))
+    return training.cleaning_audit(prepared_training(spark, tables_dir))
 
 
 def iqr_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact travel-time quartiles and outlier fences."""
     prepare(spark)
-    return training.iqr_summary(_prep(spark, tables_dir))
+    return training.iqr_summary(prepared_training(spark, tables_dir))
 
 
 def approx_iqr_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,13 +89,13 @@ def approx_iqr_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trip_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The trip code dictionary that training uses and scoring reuses."""
     prepare(spark)
-    return _prep(spark, tables_dir).dictionary
+    return prepared_training(spark, tables_dir).dictionary
 
 
 def split_temporal(spark: SparkSession, tables_dir: str, cutoff: str = "20260313") -> DataFrame:
     """Training rows split by service date instead of by hash."""
     prepare(spark)
-    return training.split_temporal(_prep(spark, tables_dir).rows, cutoff)
+    return training.split_temporal(prepared_training(spark, tables_dir).rows, cutoff)
 
 
 def _metrics_row(run_name: str, metrics: DataFrame, **extra) -> DataFrame:
@@ -103,8 +105,8 @@ def _metrics_row(run_name: str, metrics: DataFrame, **extra) -> DataFrame:
 def baseline_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Historical-mean model: fit on train rows, error on test rows, recorded."""
     prepare(spark)
-    prep = _prep(spark, tables_dir)
-    train, test = _split(prep)
+    prep = prepared_training(spark, tables_dir)
+    train, test = split_rows(prep)
     model = models.fit_mean_model(train)
     metrics = models.regression_metrics(model.predict(test))
     counts = train.agg(F.count(F.lit(1)).alias("train_rows"))
@@ -132,7 +134,7 @@ def _record(spark: SparkSession, home: str, rows: DataFrame) -> None:
 def predicted_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next-stop arrival predicted by the historical mean for each test row."""
     prepare(spark)
-    train, test = _split(_prep(spark, tables_dir))
+    train, test = split_rows(prepared_training(spark, tables_dir))
     scored = models.fit_mean_model(train).predict(test, "predicted_travel_time")
     predicted = F.timestamp_seconds(F.unix_seconds("arrival_time") + F.round("predicted_travel_time").cast("bigint"))
     return scored.select(
@@ -155,21 +157,21 @@ def _fit_and_measure(run_name: str, estimator, train: DataFrame, test: DataFrame
 def train_linear(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Linear regression on the six features."""
     prepare(spark)
-    train, test = _split(_prep(spark, tables_dir))
+    train, test = split_rows(prepared_training(spark, tables_dir))
     return _fit_and_measure("Linear Model", models.linear_regression(), train, test)[1]
 
 
 def train_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Random-forest regression on the six features."""
     prepare(spark)
-    train, test = _split(_prep(spark, tables_dir))
+    train, test = split_rows(prepared_training(spark, tables_dir))
     return _fit_and_measure("Forest Model", models.random_forest(), train, test)[1]
 
 
 def train_dwell_regressor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stop duration as the target: historical mean against boosted trees."""
     prepare(spark)
-    train, test = _split(_prep(spark, tables_dir))
+    train, test = split_rows(prepared_training(spark, tables_dir))
     dwell = (F.unix_seconds("departure_time") - F.unix_seconds("arrival_time")).cast("double")
     train = train.withColumn("dwell_second", dwell)
     test = test.withColumn("dwell_second", dwell)
@@ -182,9 +184,7 @@ def train_dwell_regressor(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _complete(spark: SparkSession, home: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{home}/{COMPLETE_MARKER}")
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+    return path_exists(spark, f"{home}/{COMPLETE_MARKER}")
 
 
 def run_training(spark: SparkSession, tables_dir: str, parallelism: int | None = None) -> DataFrame:
@@ -194,8 +194,8 @@ def run_training(spark: SparkSession, tables_dir: str, parallelism: int | None =
     """
     prepare(spark)
     home = model_home(spark, tables_dir)
-    prep = _prep(spark, tables_dir)
-    train, test = _split(prep)
+    prep = prepared_training(spark, tables_dir)
+    train, test = split_rows(prep)
 
     means = models.fit_mean_model(train)
     baseline = models.regression_metrics(means.predict(test)).first().asDict()
@@ -248,7 +248,7 @@ def train_and_select(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_boosted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Default boosted trees (100 trees, depth 5, rate 0.1): saved with its features; test error."""
     prepare(spark)
-    train, test = _split(_prep(spark, tables_dir))
+    train, test = split_rows(prepared_training(spark, tables_dir))
     model, metrics = _fit_and_measure(
         "Boosted Model", models.boosted_trees(), train, test
     )
@@ -260,7 +260,7 @@ def train_boosted(spark: SparkSession, tables_dir: str) -> DataFrame:
 def grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nine boosted-tree fits over depth and rate, the best one marked."""
     prepare(spark)
-    train, test = _split(_prep(spark, tables_dir))
+    train, test = split_rows(prepared_training(spark, tables_dir))
     results = models.fit_grid(models.grid(), train, test)
     best = models.best_of(results)[0].index
     rows = [
@@ -285,7 +285,7 @@ def score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_requests_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate requests and answer them with the historical-mean model."""
     prepare(spark)
-    prep = _prep(spark, tables_dir)
+    prep = prepared_training(spark, tables_dir)
     train = prep.rows.where(F.col("split") == "train")
     model = models.fit_mean_model(train)
     requests = read_table(spark, tables_dir, PREDICTION_REQUESTS)

@@ -51,8 +51,13 @@ def refresh_layers(
     stops: DataFrame,
     target: str,
     mode: str = "compat",
+    views: bool = True,
 ) -> DataFrame:
-    """Rebuild the six layers below ``target``; returns (table_name, row_count)."""
+    """Rebuild the six layers below ``target``; returns (table_name, row_count).
+
+    With ``views`` each stored layer is also named as a temporary view (for
+    example ``gold_eta_features``), so ad hoc SQL can query it.
+    """
     target = target.rstrip("/")
     stored: dict[str, DataFrame] = {}
     stored["bronze_vehicle_positions"] = materialize(pings, f"{target}/bronze_vehicle_positions")
@@ -69,6 +74,9 @@ def refresh_layers(
         f"{target}/gold_eta_features",
         sort_runs="global",
     )
+    if views:
+        for name, table in stored.items():
+            table.createOrReplaceTempView(name)
     counts = None
     for name in LAYER_ORDER:
         part = stored[name].agg(F.count(F.lit(1)).alias("row_count")).select(

@@ -17,7 +17,7 @@ def runs(spark, sf001):
 
 
 def _mean_rmse(spark, sf001):
-    train, test = jobs._split(jobs._prep(spark, sf001))
+    train, test = jobs.split_rows(jobs.prepared_training(spark, sf001))
     mean = train.agg(F.avg("travel_time_second")).first()[0]
     return models.regression_metrics(test.withColumn("prediction", F.lit(mean))).first().rmse
 

@@ -57,8 +57,8 @@ def test_metrics_constant_labels(spark):
 
 
 def test_forest_and_linear_beat_the_mean(spark, sf001):
-    prep = jobs._prep(spark, sf001)
-    train, test = jobs._split(prep)
+    prep = jobs.prepared_training(spark, sf001)
+    train, test = jobs.split_rows(prep)
     mean = train.agg(F.avg("travel_time_second")).first()[0]
     base = models.regression_metrics(test.withColumn("prediction", F.lit(mean))).first().rmse
     lo, hi = train.agg(F.min("travel_time_second"), F.max("travel_time_second")).first()

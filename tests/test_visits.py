@@ -52,3 +52,11 @@ def test_stored_gold_table_is_sorted_by_run(spark, sf001):
         for d, t, s in zip(*(table.column(c).to_pylist() for c in table.column_names))
     ]
     assert keys == sorted(keys)
+
+
+def test_refreshed_layers_are_queryable_by_name(spark, sf001):
+    from railtrace.sources.tables import table_query
+
+    jobs.refresh_layers(spark, sf001).collect()
+    gold = table_query(spark, "gold_eta_features").count()
+    assert gold == table_query(spark, "SELECT * FROM gold_eta_features WHERE true").count() > 0
