@@ -105,3 +105,8 @@ def route_day_punctuality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def delay_propagation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delay added or recovered on each observed segment of every run."""
     return profiles.delay_propagation(eta_frame(spark, tables_dir, "corrected"))
+
+
+def segment_travel_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observed segments with unusually long or short travel times (robust z-score over days)."""
+    return profiles.segment_travel_anomalies(eta_frame(spark, tables_dir, "compat"))

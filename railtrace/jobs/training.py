@@ -290,3 +290,10 @@ def score_requests_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = models.fit_mean_model(train)
     requests = read_table(spark, tables_dir, PREDICTION_REQUESTS)
     return models.score_requests_with_means(requests, model, prep.dictionary)
+
+
+def request_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily request validity, unknown-trip and missing-feature counts against the trip dictionary."""
+    prepare(spark)
+    dictionary = prepared_training(spark, tables_dir).dictionary
+    return models.request_quality(read_table(spark, tables_dir, PREDICTION_REQUESTS), dictionary)

@@ -327,6 +327,48 @@ def delay_propagation(eta_corrected: DataFrame) -> DataFrame:
         .withColumn("delay_added_second", F.col("next_arrival_delay_second") - F.col("arrival_delay_second"))
     )
 
+#: Scale from the median absolute deviation to a normal standard deviation.
+MAD_TO_SD = 1.4826
+#: Robust z-scores beyond this mark a travel time as anomalous.
+ANOMALY_Z = 3.5
+
+
+def segment_travel_anomalies(eta_rows: DataFrame, threshold: float = ANOMALY_Z) -> DataFrame:
+    """Observed segments whose travel time is far from that segment's usual travel time.
+
+    Per (trip, sequence) across service days: the median travel time and the
+    median absolute deviation (MAD); a row is anomalous when its robust
+    z-score, |x - median| / (1.4826 * MAD), exceeds ``threshold``. Segments
+    whose MAD is 0 flag every value that differs from the median. Two
+    grouped exact medians (bounded per group by distinct whole seconds) and
+    one join back by segment key.
+    """
+    rows = eta_rows.where(
+        F.col("trip_id").isNotNull()
+        & F.col("current_stop_sequence").isNotNull()
+        & F.col("travel_time_second").isNotNull()
+    ).select(*VISIT_KEY, "travel_time_second")
+    seg = ["trip_id", "current_stop_sequence"]
+    medians = rows.groupBy(*seg).agg(F.percentile("travel_time_second", 0.5).alias("median_travel_second"))
+    with_median = rows.join(medians, seg)
+    mads = with_median.groupBy(*seg).agg(
+        F.percentile(F.abs(F.col("travel_time_second") - F.col("median_travel_second")), 0.5).alias("mad_second")
+    )
+    scored = with_median.join(mads, seg).withColumn(
+        "robust_z",
+        F.when(
+            F.col("mad_second") > 0,
+            F.abs(F.col("travel_time_second") - F.col("median_travel_second")) / (MAD_TO_SD * F.col("mad_second")),
+        ),
+    )
+    anomalous = F.coalesce(
+        F.col("robust_z") > threshold,
+        (F.col("mad_second") == 0) & (F.col("travel_time_second") != F.col("median_travel_second")),
+    )
+    return scored.where(anomalous).select(
+        *VISIT_KEY, "travel_time_second", "median_travel_second", "mad_second", "robust_z"
+    )
+
 # Reference statements of the profiles above, in DuckDB SQL, for tests.
 _ROUTES = "routes AS (SELECT start_date, trip_id, min(route_id) AS route_id FROM vehicle_positions GROUP BY ALL)"
 _STATIONS = "stations AS (SELECT trip_id, seq, min(stop_id) AS stop_id FROM times WHERE seq IS NOT NULL GROUP BY ALL)"
@@ -458,3 +500,16 @@ nxt AS (
 SELECT start_date, trip_id, seq AS current_stop_sequence, next_seq AS next_stop_sequence, d AS arrival_delay_second,
        next_d AS next_arrival_delay_second, next_d - d AS delay_added_second
 FROM nxt WHERE next_seq IS NOT NULL"""
+
+SEGMENT_TRAVEL_ANOMALIES_SQL = f"""WITH {_q.eta_cte('compat')},
+rows AS (SELECT start_date, trip_id, seq, travel FROM eta WHERE trip_id IS NOT NULL AND seq IS NOT NULL AND travel IS NOT NULL),
+med AS (SELECT trip_id, seq, quantile_cont(travel, 0.5) AS m FROM rows GROUP BY 1, 2),
+wm AS (SELECT rows.*, med.m FROM rows JOIN med USING (trip_id, seq)),
+mad AS (SELECT trip_id, seq, quantile_cont(abs(travel - m), 0.5) AS mad FROM wm GROUP BY 1, 2),
+sc AS (
+    SELECT wm.*, mad.mad, CASE WHEN mad.mad > 0 THEN abs(travel - m) / (1.4826 * mad.mad) END AS z
+    FROM wm JOIN mad USING (trip_id, seq)
+)
+SELECT start_date, trip_id, seq AS current_stop_sequence, travel AS travel_time_second, m AS median_travel_second,
+       mad AS mad_second, z AS robust_z
+FROM sc WHERE coalesce(z > 3.5, mad = 0 AND travel <> m)"""

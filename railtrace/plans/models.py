@@ -252,6 +252,26 @@ def encode_trips(requests: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
 
 
+def request_quality(requests: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Per day of receipt: requests, invalid ones, unknown trips and requests missing optional features.
+
+    A rising share of unknown trips or missing features means clients and
+    the trained model are drifting apart.
+    """
+    coded = encode_trips(validate_requests(requests), dictionary)
+    missing = F.col("scheduled_travel_time_second").isNull() | F.col("departure_delay_time_second").isNull()
+    return (
+        coded.groupBy(F.to_date("received_at").alias("received_date"))
+        .agg(
+            F.count(F.lit(1)).alias("requests"),
+            F.count_if(~F.col("valid")).alias("invalid"),
+            F.count_if(F.col("trip_id_encoded") == -1).alias("unknown_trips"),
+            F.count_if(missing).alias("missing_features"),
+        )
+        .withColumn("unknown_trip_share", F.col("unknown_trips") / F.col("requests"))
+    )
+
+
 def score_requests_with_means(requests: DataFrame, model: MeanModel, dictionary: DataFrame) -> DataFrame:
     coded = encode_trips(validate_requests(requests), dictionary)
     scored = model.predict(coded, "_p")

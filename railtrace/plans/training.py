@@ -315,3 +315,18 @@ FROM req
 LEFT JOIN means ON req.c = means.code AND req.current_stop_sequence = means.seq
      AND req.day_of_week = means.dow AND req.hour_of_day = means.hod
 CROSS JOIN overall"""
+
+REQUEST_QUALITY_SQL = f"""WITH {_PREP_CTE},
+req AS (
+    SELECT q.*, coalesce(dict.code, -1) AS c,
+           coalesce(trip_id IS NOT NULL AND current_stop_sequence IS NOT NULL AND day_of_week IS NOT NULL
+                    AND hour_of_day IS NOT NULL AND current_stop_sequence >= 0 AND day_of_week BETWEEN 0 AND 6
+                    AND hour_of_day BETWEEN 0 AND 23, false) AS valid
+    FROM prediction_requests q LEFT JOIN dict USING (trip_id)
+)
+SELECT CAST({_q.utc('received_at')} AS DATE) AS received_date, count(*) AS requests,
+       count(*) FILTER (WHERE NOT valid) AS invalid, count(*) FILTER (WHERE c = -1) AS unknown_trips,
+       count(*) FILTER (WHERE scheduled_travel_time_second IS NULL OR departure_delay_time_second IS NULL)
+           AS missing_features,
+       count(*) FILTER (WHERE c = -1) / count(*) AS unknown_trip_share
+FROM req GROUP BY 1"""

@@ -21,6 +21,7 @@ CASES = [
     (jobs.ping_quality_report, quality.PING_QUALITY_REPORT_SQL),
     (jobs.route_day_punctuality, profiles.ROUTE_DAY_PUNCTUALITY_SQL),
     (jobs.delay_propagation, profiles.DELAY_PROPAGATION_SQL),
+    (jobs.segment_travel_anomalies, profiles.SEGMENT_TRAVEL_ANOMALIES_SQL),
 ]
 
 

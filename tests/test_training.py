@@ -18,6 +18,7 @@ CASES = [
     (jobs.baseline_evaluate, training.BASELINE_EVALUATE_SQL),
     (jobs.predicted_arrival, training.PREDICTED_ARRIVAL_SQL),
     (jobs.score_requests_baseline, training.SCORE_REQUESTS_BASELINE_SQL),
+    (jobs.request_quality, training.REQUEST_QUALITY_SQL),
 ]
 
 
