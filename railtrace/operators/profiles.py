@@ -23,14 +23,6 @@ from railtrace.operators.visits import RUN_KEY, VISIT_KEY, dwell_time, visit_pin
 MIN_VALID_EPOCH_SECONDS = 946684800
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 #: Visit-level aggregate that lets each run's route ride along with its visits.
 VISIT_ROUTE = "_visit_route"
 

@@ -60,3 +60,17 @@ def test_refreshed_layers_are_queryable_by_name(spark, sf001):
     jobs.refresh_layers(spark, sf001).collect()
     gold = table_query(spark, "gold_eta_features").count()
     assert gold == table_query(spark, "SELECT * FROM gold_eta_features WHERE true").count() > 0
+
+
+def test_failed_layer_leaves_earlier_layers_readable(spark, sf001):
+    from railtrace.plans.layers import refresh_layers
+    from railtrace.session import run_folder
+
+    pings = spark.read.parquet(f"{sf001}/vehicle_positions.parquet")
+    broken_times = spark.read.parquet(f"{sf001}/stop_times.parquet").drop("arrival_time")
+    stops = spark.read.parquet(f"{sf001}/stops.parquet")
+    target = run_folder(spark, "refresh-broken")
+    with pytest.raises(Exception):
+        refresh_layers(spark, pings, broken_times, stops, target)
+    for name in ["bronze_vehicle_positions", "bronze_stop_times", "bronze_stops", "silver_vehicle_positions"]:
+        assert spark.read.parquet(f"{target}/{name}").count() > 0
