@@ -118,12 +118,12 @@ def stop_sessions(pings: DataFrame, gap: str = "10 minutes") -> DataFrame:
 
 
 # Reference statements of the final stream results, in DuckDB SQL, for tests.
-_TIMED = f"""timed AS (
+TIMED_PINGS_CTE = f"""timed AS (
     SELECT *, {_q.digits('vehicle_timestamp_str')} AS s FROM vehicle_positions
 ),
 valid AS (SELECT *, {_q.ts('s')} AS event_time FROM timed WHERE s >= 946684800)"""
 
-STREAM_TIME_WINDOWS_SQL = f"""WITH {_TIMED}
+STREAM_TIME_WINDOWS_SQL = f"""WITH {TIMED_PINGS_CTE}
 SELECT time_bucket(INTERVAL 5 MINUTE, event_time) AS window_start,
        time_bucket(INTERVAL 5 MINUTE, event_time) + INTERVAL 5 MINUTE AS window_end, route_id,
        count(*) AS pings, count(*) FILTER (WHERE current_status = 'STOPPED_AT') AS stopped, avg(speed) AS mean_speed
@@ -139,19 +139,3 @@ SELECT time_bucket(INTERVAL 1 MINUTE, t) AS window_start, time_bucket(INTERVAL 1
        count(*) FILTER (WHERE NOT (CASE WHEN json_valid(try(decode(value)))
                                         THEN json_type(try(decode(value))) = 'OBJECT' ELSE false END)) AS not_json
 FROM m GROUP BY 1, 2, 3"""
-
-LIVE_STOP_VISITS_SQL = f"""WITH {_TIMED},
-keyed AS (SELECT start_date, trip_id, {_q.whole('current_stop_sequence')} AS seq, event_time, current_status FROM valid),
-marked AS (
-    SELECT *, CASE WHEN lag(event_time) OVER w IS NULL
-                     OR event_time - lag(event_time) OVER w > INTERVAL 10 MINUTE THEN 1 ELSE 0 END AS starts
-    FROM keyed WINDOW w AS (PARTITION BY start_date, trip_id, seq ORDER BY event_time)
-),
-numbered AS (
-    SELECT *, sum(starts) OVER (PARTITION BY start_date, trip_id, seq ORDER BY event_time
-                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
-    FROM marked
-)
-SELECT start_date, trip_id, seq AS current_stop_sequence, min(event_time) AS session_start,
-       max(event_time) + INTERVAL 10 MINUTE AS session_end, count(*) AS pings
-FROM numbered GROUP BY start_date, trip_id, seq, session"""
