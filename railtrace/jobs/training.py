@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from railtrace.functions.storage import path_exists
+from railtrace.functions.storage import content_stamp, path_exists
 from railtrace.jobs.visits import eta_frame
 from railtrace.operators.visits import VISIT_KEY
 from railtrace.plans import models, training
 from railtrace.session import prepare, run_folder, storage_root
-from railtrace.sources.tables import PREDICTION_REQUESTS, read_table
+from railtrace.sources.tables import PING_LOG, PREDICTION_REQUESTS, TIMETABLE, read_table, table_path
 
 METRICS_SCHEMA = T.StructType(
     [
@@ -37,8 +37,14 @@ COMPLETE_MARKER = "_TRAINING_COMPLETE"
 
 
 def model_home(spark: SparkSession, tables_dir: str) -> str:
-    """Where models trained on ``tables_dir`` are kept."""
-    tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    """Where models trained on the current contents of ``tables_dir`` are kept.
+
+    The folder name hashes the source folder with the size and modification
+    time of the tables training reads, so changed sources get new models.
+    """
+    stamps = [content_stamp(spark, table_path(tables_dir, t)) for t in (PING_LOG, TIMETABLE)]
+    key = "|".join([os.path.abspath(tables_dir), *stamps])
+    tag = hashlib.sha1(key.encode()).hexdigest()[:12]
     return f"{storage_root(spark)}/models/travel_time-{tag}"
 
 

@@ -47,11 +47,16 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def storage_root(spark: SparkSession) -> str:
-    """The shared folder for lineage cuts, tables and checkpoints."""
+    """The shared folder for lineage cuts, tables and checkpoints.
+
+    The configured ``spark.checkpoint.dir`` comes first, so separate
+    applications (a training job, then a scoring job) find each other's
+    outputs; a checkpoint folder set on the running context comes next.
+    """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+        root = sc.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_railtrace"
