@@ -153,6 +153,6 @@ def sort_by_run(df: DataFrame) -> DataFrame:
     return df.orderBy(*run_order_columns())
 
 
-# Reference statements of the ETA table in both modes, in DuckDB SQL, for tests.
+# Equivalent statements of the ETA table in both modes, in DuckDB SQL, for tests.
 ETA_FEATURES_SQL = _q.eta_select("compat")
 ETA_FEATURES_CORRECTED_SQL = _q.eta_select("corrected")

@@ -200,7 +200,7 @@ def scale_columns(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     return df.crossJoin(stats).select(*[c for c in df.columns if c not in columns], *outputs)
 
 
-# Reference statements of the features above, in DuckDB SQL, for tests.
+# Equivalent statements of the features above, in DuckDB SQL, for tests.
 _KEYED = "start_date IS NOT NULL AND trip_id IS NOT NULL AND seq IS NOT NULL"
 _HAVERSINE = (
     "2 * 6371000.0 * asin(sqrt(pow(sin(radians(next_lat - lat) / 2), 2) "

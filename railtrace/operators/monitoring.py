@@ -167,7 +167,7 @@ def sustained_alerts(
     )
 
 
-# Reference statements of the monitoring views, in DuckDB SQL, for tests.
+# Equivalent statements of the monitoring views, in DuckDB SQL, for tests.
 _HOUR_START = "time_bucket(INTERVAL 1 HOUR, {c})"
 _JSON_OBJECT = (
     "(CASE WHEN json_valid(try(decode(value))) THEN json_type(try(decode(value))) = 'OBJECT' ELSE false END)"

@@ -361,7 +361,7 @@ def segment_travel_anomalies(eta_rows: DataFrame, threshold: float = ANOMALY_Z)
         *VISIT_KEY, "travel_time_second", "median_travel_second", "mad_second", "robust_z"
     )
 
-# Reference statements of the profiles above, in DuckDB SQL, for tests.
+# Equivalent statements of the profiles above, in DuckDB SQL, for tests.
 _ROUTES = "routes AS (SELECT start_date, trip_id, min(route_id) AS route_id FROM vehicle_positions GROUP BY ALL)"
 _STATIONS = "stations AS (SELECT trip_id, seq, min(stop_id) AS stop_id FROM times WHERE seq IS NOT NULL GROUP BY ALL)"
 _KEYED_VISITS = (

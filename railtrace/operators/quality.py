@@ -147,7 +147,7 @@ def profile_table(df: DataFrame) -> DataFrame:
     )
 
 
-# Reference statement of the defect report, in DuckDB SQL, for tests.
+# Equivalent statement of the defect report, in DuckDB SQL, for tests.
 PING_QUALITY_REPORT_SQL = f"""WITH {_q.PINGS_CTE},
 d AS (SELECT DISTINCT * FROM vehicle_positions)
 SELECT p.start_date, count(*) AS rows,

@@ -53,7 +53,7 @@ def timetable_key_check(stop_times: DataFrame) -> DataFrame:
     )
 
 
-# Reference statements of the queries above, in DuckDB SQL, for tests.
+# Equivalent statements of the queries above, in DuckDB SQL, for tests.
 TYPED_STOP_TIMES_SQL = f"""WITH {_q.TIMES_CTE}
 SELECT trip_id, seq AS stop_sequence, {_q.ts('s_arr')} AS scheduled_arrival_time,
        {_q.ts('s_dep')} AS scheduled_departure_time, stop_id

@@ -87,7 +87,7 @@ def dwell_time(visits: DataFrame) -> DataFrame:
     )
 
 
-# Reference statements of the queries above, in DuckDB SQL, for tests.
+# Equivalent statements of the queries above, in DuckDB SQL, for tests.
 
 TYPED_POSITIONS_SQL = f"""WITH {_q.PINGS_CTE}
 SELECT source_id, entity_id, trip_id, start_date, schedule_relationship, latitude, longitude,

@@ -86,7 +86,7 @@ def refresh_layers(
     return counts
 
 
-# Reference statement of the layer row counts, in DuckDB SQL, for tests.
+# Equivalent statement of the layer row counts, in DuckDB SQL, for tests.
 REFRESH_LAYERS_SQL = f"""WITH {_q.eta_cte('compat')}
 SELECT 'bronze_vehicle_positions' AS table_name, (SELECT count(*) FROM vehicle_positions) AS row_count
 UNION ALL SELECT 'bronze_stop_times', (SELECT count(*) FROM stop_times)

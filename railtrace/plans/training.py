@@ -214,7 +214,7 @@ def split_temporal(rows: DataFrame, cutoff: str = "20260313") -> DataFrame:
     )
 
 
-# Reference statements of the preparation steps, in DuckDB SQL, for tests.
+# Equivalent statements of the preparation steps, in DuckDB SQL, for tests.
 _PREP_CTE = f"""{_q.eta_cte('compat')},
 flagged AS (
     SELECT *, CASE WHEN start_date IS NOT NULL AND trip_id IS NOT NULL

@@ -117,7 +117,7 @@ def stop_sessions(pings: DataFrame, gap: str = "10 minutes") -> DataFrame:
     )
 
 
-# Reference statements of the final stream results, in DuckDB SQL, for tests.
+# Equivalent statements of the final stream results, in DuckDB SQL, for tests.
 TIMED_PINGS_CTE = f"""timed AS (
     SELECT *, {_q.digits('vehicle_timestamp_str')} AS s FROM vehicle_positions
 ),
