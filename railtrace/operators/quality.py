@@ -54,19 +54,24 @@ def _kind(data_type: T.DataType) -> str:
     return "other"
 
 
-def profile_table(df: DataFrame) -> DataFrame:
+def profile_table(df: DataFrame, exact_distinct: bool = True, rsd: float = 0.01) -> DataFrame:
     """One row per column: rows, nulls, distinct values, range, mean and deviation.
 
     Counts, ranges and moments come from one wide global aggregation (partial
     per task, one row out). Exact distinct counts need one dedupe per column:
     values are unpivoted to (column, value) pairs and deduplicated by a
-    single shuffle, where map-side combining collapses repeats first.
+    single shuffle, where map-side combining collapses repeats first. With
+    ``exact_distinct=False`` the distinct counts are HyperLogLog estimates
+    (relative error ``rsd``) taken in the same wide aggregation, so the
+    profile costs one pass and no shuffle of values.
     """
     fields = [(f.name, f.dataType.simpleString(), _kind(f.dataType)) for f in df.schema.fields]
     aggs = []
     for name, _, kind in fields:
         c = F.col(name)
         aggs += [F.count(F.lit(1)).alias(f"{name}__rows"), F.count_if(c.isNull()).alias(f"{name}__nulls")]
+        if not exact_distinct:
+            aggs.append(F.approx_count_distinct(c, rsd).alias(f"{name}__distinct"))
         if kind == "text":
             aggs += [F.min(c).alias(f"{name}__min_text"), F.max(c).alias(f"{name}__max_text")]
         elif kind == "numeric":
@@ -93,6 +98,7 @@ def profile_table(df: DataFrame) -> DataFrame:
                 F.lit(type_name).alias("data_type"),
                 field(name, "rows", "bigint"),
                 field(name, "nulls", "bigint"),
+                field(name, "distinct", "bigint"),
                 field(name, "min_text", "string"),
                 field(name, "max_text", "string"),
                 field(name, "min_num", "double"),
@@ -104,6 +110,10 @@ def profile_table(df: DataFrame) -> DataFrame:
         ]
     )
     summary = wide.select(F.inline(per_column))
+    columns = ["column_name", "data_type", "rows", "nulls", "distinct", "min_text", "max_text"]
+    columns += ["min_num", "max_num", "mean", "stddev"]
+    if not exact_distinct:
+        return summary.select(*columns)
 
     # Distinct values: one (column, value) pair per non-null value, as text
     # for text columns and as a number (or epoch microseconds) otherwise.
@@ -132,18 +142,11 @@ def profile_table(df: DataFrame) -> DataFrame:
         .groupBy("column_name")
         .agg(F.count(F.lit(1)).alias("distinct"))
     )
-    return summary.join(distinct, "column_name", "left").select(
-        "column_name",
-        "data_type",
-        "rows",
-        "nulls",
-        F.coalesce(F.col("distinct"), F.lit(0)).alias("distinct"),
-        "min_text",
-        "max_text",
-        "min_num",
-        "max_num",
-        "mean",
-        "stddev",
+    return (
+        summary.drop("distinct")
+        .join(distinct, "column_name", "left")
+        .withColumn("distinct", F.coalesce(F.col("distinct"), F.lit(0)))
+        .select(*columns)
     )
 
 

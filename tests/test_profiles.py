@@ -80,3 +80,16 @@ def test_profile_table_against_column_queries(spark, request, source):
     assert r.mean == pytest.approx(mean, rel=1e-9) and r.stddev == pytest.approx(sd, rel=1e-6)
     assert got["trip_id"].min_text == con.execute("SELECT min(trip_id) FROM t").fetchone()[0]
     assert got["processing_timestamp"].min_num == con.execute("SELECT min(epoch_us(processing_timestamp)) / 1e6 FROM t").fetchone()[0]
+
+
+def test_estimated_profile_is_close_to_exact(spark, sf001):
+    from railtrace.operators.quality import profile_table
+
+    pings = spark.read.parquet(f"{sf001}/vehicle_positions.parquet")
+    exact = {r.column_name: r for r in profile_table(pings).collect()}
+    rough = {r.column_name: r for r in profile_table(pings, exact_distinct=False).collect()}
+    assert set(exact) == set(rough)
+    for name, r in exact.items():
+        e = rough[name]
+        assert (e.rows, e.nulls, e.min_text, e.max_text) == (r.rows, r.nulls, r.min_text, r.max_text)
+        assert abs(e.distinct - r.distinct) <= max(1, 0.05 * r.distinct)
