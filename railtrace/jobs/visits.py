@@ -67,3 +67,11 @@ def refresh_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, STATIONS),
         run_folder(spark, "layers"),
     )
+
+
+def refresh_recent_eta(spark: SparkSession, tables_dir: str, target: str, since: str) -> DataFrame:
+    """Rebuild the date-partitioned ETA table at ``target`` for service dates from ``since`` on."""
+    prepare(spark)
+    return layers.refresh_service_dates(
+        read_table(spark, tables_dir, PING_LOG), read_table(spark, tables_dir, TIMETABLE), target, since
+    )

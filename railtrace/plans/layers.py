@@ -86,6 +86,36 @@ def refresh_layers(
     return counts
 
 
+def refresh_service_dates(
+    pings: DataFrame,
+    stop_times: DataFrame,
+    target: str,
+    since: str,
+    mode: str = "compat",
+) -> DataFrame:
+    """Rebuild the ETA table only for service dates on or after ``since`` (``yyyyMMdd``).
+
+    A run never crosses its service date, so visits, the next-visit window
+    and travel times of one date depend only on that date's pings. The
+    table at ``target`` is partitioned by ``start_date``; only the rebuilt
+    dates' partitions are replaced (dynamic partition overwrite), and the
+    date predicate reaches the ping scan, so a daily refresh reads a day,
+    not the history. Rows with a null service date are rebuilt only by a
+    full refresh (``since=""``).
+    """
+    recent = pings.where(F.col("start_date") >= F.lit(since)) if since else pings
+    gold = eta_features(stop_visits(recent), typed_stop_times(stop_times), mode)
+    # The run window already partitions rows by (date, trip): each task writes
+    # its share of each date, so a busy date is spread over many tasks.
+    (
+        gold.sortWithinPartitions(*run_order_columns())
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("start_date")
+        .parquet(target)
+    )
+    return gold.sparkSession.read.schema(gold.schema).parquet(target).select(*gold.columns)
+
 # Equivalent statement of the layer row counts, in DuckDB SQL, for tests.
 REFRESH_LAYERS_SQL = f"""WITH {_q.eta_cte('compat')}
 SELECT 'bronze_vehicle_positions' AS table_name, (SELECT count(*) FROM vehicle_positions) AS row_count

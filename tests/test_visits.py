@@ -74,3 +74,18 @@ def test_failed_layer_leaves_earlier_layers_readable(spark, sf001):
         refresh_layers(spark, pings, broken_times, stops, target)
     for name in ["bronze_vehicle_positions", "bronze_stop_times", "bronze_stops", "silver_vehicle_positions"]:
         assert spark.read.parquet(f"{target}/{name}").count() > 0
+
+
+def test_recent_service_dates_refresh_matches_a_full_build(spark, sf001):
+    from railtrace.plans.layers import refresh_service_dates
+    from railtrace.session import run_folder
+
+    pings = spark.read.parquet(f"{sf001}/vehicle_positions.parquet")
+    times = spark.read.parquet(f"{sf001}/stop_times.parquet")
+    full_path, step_path = run_folder(spark, "gold-full"), run_folder(spark, "gold-steps")
+    full = refresh_service_dates(pings, times, full_path, "")
+    early = pings.where("start_date < '20260310' OR start_date IS NULL")
+    refresh_service_dates(early, times, step_path, "")
+    stepped = refresh_service_dates(pings, times, step_path, "20260310")
+    assert full.exceptAll(stepped).count() == 0 and stepped.exceptAll(full).count() == 0
+    assert stepped.schema["start_date"].dataType.simpleString() == "string"
