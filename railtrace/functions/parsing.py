@@ -7,6 +7,8 @@ text it cannot read, so a single bad value never fails a job under ANSI mode.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -81,3 +83,12 @@ def epoch_digits_to_timestamp(c: Column | str) -> Column:
 def local_hour(ts: Column | str, offset_seconds: int) -> Column:
     """Hour of day (0-23) of an instant on a clock ``offset_seconds`` east of UTC."""
     return (F.pmod(F.unix_seconds(_col(ts)) + F.lit(offset_seconds), F.lit(SECONDS_PER_DAY)) / 3600).cast("int")
+
+
+def utc_instant(value: dt.datetime | str) -> Column:
+    """A timestamp literal: aware datetimes by their instant; naive ones and text as wall time in the session zone (UTC)."""
+    if isinstance(value, dt.datetime):
+        if value.tzinfo is not None:
+            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        value = value.isoformat(sep=" ")
+    return F.lit(value).cast("timestamp")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtrace.functions import sql_fragments as _q
+from railtrace.functions.parsing import utc_instant
 from railtrace.functions.series import with_neighbours, with_running_count
 from railtrace.session import storage_root
 
@@ -72,19 +73,24 @@ def metric_series(
     samples: DataFrame,
     metric: str = "messages_in_per_sec",
     instance: str | None = None,
-    end: dt.datetime | None = None,
+    end: dt.datetime | str | None = None,
     range_seconds: int = 15 * 60,
 ) -> DataFrame:
     """Samples of one metric (and optionally one instance) in [end - range, end].
 
-    ``end`` defaults to the latest sample time in the table, looked up first
-    as a single value so the selection below becomes literal predicates that
-    the Parquet scan can use to skip data.
+    ``end`` (a UTC instant, or text in the session zone) defaults to the
+    latest sample time in the table. It is looked up first as a single
+    number, so the selection below is made of constants that the Parquet
+    scan can use to skip data.
     """
     if end is None:
-        end = samples.agg(F.max("ts")).first()[0]
-    start = end - dt.timedelta(seconds=range_seconds)
-    cond = (F.col("metric") == metric) & F.col("ts").between(F.lit(start), F.lit(end))
+        end_us = samples.agg(F.max(F.unix_micros("ts"))).first()[0]
+    else:
+        end_us = samples.sparkSession.range(1).select(F.unix_micros(utc_instant(end))).first()[0]
+    if end_us is None:
+        return samples.where(F.lit(False)).select("metric", "instance", "ts", "value")
+    start = F.timestamp_micros(F.lit(end_us - range_seconds * 1_000_000))
+    cond = (F.col("metric") == metric) & F.col("ts").between(start, F.timestamp_micros(F.lit(end_us)))
     if instance is not None:
         cond = cond & (F.col("instance") == instance)
     return samples.where(cond).select("metric", "instance", "ts", "value")

@@ -14,7 +14,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railtrace.functions import sql_fragments as _q
-from railtrace.functions.parsing import epoch_digits_to_timestamp, epoch_text_to_timestamp, local_hour, whole_number
+from railtrace.functions.parsing import (
+    epoch_digits_to_timestamp,
+    epoch_text_to_timestamp,
+    local_hour,
+    utc_instant,
+    whole_number,
+)
 from railtrace.operators.eta import SERVICE_ZONE_OFFSET_SECONDS
 from railtrace.operators.features import keyed_visits, visit_stations
 from railtrace.operators.visits import RUN_KEY, VISIT_KEY, dwell_time, visit_pings
@@ -205,11 +211,14 @@ def station_headways(visits: DataFrame, typed_times: DataFrame) -> DataFrame:
 def late_visit_changes(pings: DataFrame, as_of) -> DataFrame:
     """Visits that appeared or moved because pings were ingested after ``as_of``.
 
+    ``as_of`` is a datetime (naive values are read as UTC) or text in the
+    session's zone.
+
     Early and final visits come out of one aggregation: the early values are
     the same aggregates restricted to rows ingested by ``as_of``. One scan,
     one shuffle, no self-join.
     """
-    early_row = F.col("processing_timestamp") <= F.lit(as_of).cast("timestamp")
+    early_row = F.col("processing_timestamp") <= utc_instant(as_of)
     rows = visit_pings(pings, "processing_timestamp").withColumn("_early", early_row)
     visits = rows.groupBy(*VISIT_KEY).agg(
         F.min("vehicle_time").alias("arrival_final"),
