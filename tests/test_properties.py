@@ -59,3 +59,12 @@ def test_core_plans_have_no_python_and_no_global_window(spark, sf001, job):
     assert "SinglePartition" not in plan
     schemas = [part.split("]")[0] for part in plan.split("ReadSchema: ")[1:]]
     assert schemas and not any("processing_timestamp" in s for s in schemas)
+
+
+def test_command_line_lists_every_job():
+    from railtrace.__main__ import available_jobs
+
+    jobs = available_jobs()
+    for name in ["eta_features", "stop_visits", "train_and_select", "stream_ingest", "sustained_alerts"]:
+        assert name in jobs
+    assert "model_home" not in jobs and "prepared_training" not in jobs
