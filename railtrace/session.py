@@ -23,11 +23,19 @@ RUNTIME_SETTINGS = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "railtrace", shuffle_partitions: int = 8) -> SparkSession:
-    """A session for local runs and tests; clusters pass their own."""
+def build_session(
+    master: str = "local[*]", app: str = "railtrace", shuffle_partitions: int = 8, driver_memory: str = "8g"
+) -> SparkSession:
+    """A session for local runs and tests; clusters pass their own.
+
+    In local mode the driver JVM is also the only executor, so its heap
+    (``driver_memory``) is what cached training rows and concurrent model
+    fits share.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
