@@ -155,23 +155,40 @@ def predicted_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _fit_and_measure(run_name: str, estimator, train: DataFrame, test: DataFrame, label: str = training.LABEL):
+    """Fit, then measure on ``test``; the one-row result is computed now so the cached rows can be released."""
     model = models.fit_pipeline(estimator, train)
-    metrics = models.regression_metrics(models.score(model, test), label)
-    return model, metrics.select(F.lit(run_name).alias("run_name"), "test_rows", "mae", "rmse", "r2")
+    return model, _measured(run_name, models.regression_metrics(models.score(model, test), label))
+
+
+def _measured(run_name: str, metrics: DataFrame) -> DataFrame:
+    row = metrics.first()
+    return metrics.sparkSession.createDataFrame(
+        [(run_name, row.test_rows, row.mae, row.rmse, row.r2)],
+        "run_name string, test_rows bigint, mae double, rmse double, r2 double",
+    )
+
+
+def _release(*frames: DataFrame) -> None:
+    for frame in frames:
+        frame.unpersist()
 
 
 def train_linear(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Linear regression on the six features."""
     prepare(spark)
     train, test = split_rows(prepared_training(spark, tables_dir))
-    return _fit_and_measure("Linear Model", models.linear_regression(), train, test)[1]
+    metrics = _fit_and_measure("Linear Model", models.linear_regression(), train, test)[1]
+    _release(train, test)
+    return metrics
 
 
 def train_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Random-forest regression on the six features."""
     prepare(spark)
     train, test = split_rows(prepared_training(spark, tables_dir))
-    return _fit_and_measure("Forest Model", models.random_forest(), train, test)[1]
+    metrics = _fit_and_measure("Forest Model", models.random_forest(), train, test)[1]
+    _release(train, test)
+    return metrics
 
 
 def train_dwell_regressor(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,10 +199,9 @@ def train_dwell_regressor(spark: SparkSession, tables_dir: str) -> DataFrame:
     train = train.withColumn("dwell_second", dwell)
     test = test.withColumn("dwell_second", dwell)
     means = models.fit_mean_model(train, "dwell_second")
-    base = models.regression_metrics(means.predict(test), "dwell_second").select(
-        F.lit("Dwell Baseline").alias("run_name"), "test_rows", "mae", "rmse", "r2"
-    )
+    base = _measured("Dwell Baseline", models.regression_metrics(means.predict(test), "dwell_second"))
     boosted = _fit_and_measure("Dwell Model", models.boosted_trees(label="dwell_second"), train, test, "dwell_second")[1]
+    _release(train, test)
     return base.unionByName(boosted)
 
 
@@ -260,6 +276,7 @@ def train_boosted(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     home = model_home(spark, tables_dir)
     models.save_model(model, None, f"{home}/boosted")
+    _release(train, test)
     return metrics
 
 
@@ -268,6 +285,7 @@ def grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     train, test = split_rows(prepared_training(spark, tables_dir))
     results = models.fit_grid(models.grid(), train, test)
+    _release(train, test)
     best = models.best_of(results)[0].index
     rows = [
         (p.index, p.depth, float(p.rate), float(m["mae"]), float(m["rmse"]), float(m["r2"]), p.index == best)
