@@ -110,3 +110,9 @@ def delay_propagation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def segment_travel_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observed segments with unusually long or short travel times (robust z-score over days)."""
     return profiles.segment_travel_anomalies(eta_frame(spark, tables_dir, "compat"))
+
+
+def feed_silence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches where a vehicle stopped reporting for more than three polls."""
+    prepare(spark)
+    return profiles.feed_silence(read_table(spark, tables_dir, PING_LOG))

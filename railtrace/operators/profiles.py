@@ -21,6 +21,7 @@ from railtrace.functions.parsing import (
     utc_instant,
     whole_number,
 )
+from railtrace.functions.series import with_neighbours
 from railtrace.operators.eta import SERVICE_ZONE_OFFSET_SECONDS
 from railtrace.operators.features import keyed_visits, visit_stations
 from railtrace.operators.visits import RUN_KEY, VISIT_KEY, dwell_time, visit_pings
@@ -370,6 +371,33 @@ def segment_travel_anomalies(eta_rows: DataFrame, threshold: float = ANOMALY_Z)
         *VISIT_KEY, "travel_time_second", "median_travel_second", "mad_second", "robust_z"
     )
 
+#: A vehicle silent for longer than three one-minute polls has dropped out.
+SILENCE_SECONDS = 180
+
+
+def feed_silence(pings: DataFrame, gap_seconds: int = SILENCE_SECONDS) -> DataFrame:
+    """Stretches longer than ``gap_seconds`` between consecutive reports of a vehicle on a service day.
+
+    Reports are the distinct vehicle times (trimmed digits) per (service
+    date, vehicle); repeated pings count once. Neighbours come from windows
+    over (date, vehicle, day bucket) stitched at bucket edges, so a vehicle
+    reporting all day never lands in one task whole.
+    """
+    reports = (
+        pings.select("start_date", "vehicle_id", epoch_digits_to_timestamp("vehicle_timestamp_str").alias("report"))
+        .where(F.col("start_date").isNotNull() & F.col("vehicle_id").isNotNull() & F.col("report").isNotNull())
+        .distinct()
+    )
+    rows = with_neighbours(reports, ["start_date", "vehicle_id"], "report")
+    gap = F.unix_seconds("_next_ts") - F.unix_seconds("report")
+    return rows.where(gap > gap_seconds).select(
+        "start_date",
+        "vehicle_id",
+        F.col("report").alias("silent_from"),
+        F.col("_next_ts").alias("silent_until"),
+        gap.alias("silence_second"),
+    )
+
 # Equivalent statements of the profiles above, in DuckDB SQL, for tests.
 _ROUTES = "routes AS (SELECT start_date, trip_id, min(route_id) AS route_id FROM vehicle_positions GROUP BY ALL)"
 _STATIONS = "stations AS (SELECT trip_id, seq, min(stop_id) AS stop_id FROM times WHERE seq IS NOT NULL GROUP BY ALL)"
@@ -514,3 +542,11 @@ sc AS (
 SELECT start_date, trip_id, seq AS current_stop_sequence, travel AS travel_time_second, m AS median_travel_second,
        mad AS mad_second, z AS robust_z
 FROM sc WHERE coalesce(z > 3.5, mad = 0 AND travel <> m)"""
+
+FEED_SILENCE_SQL = f"""WITH r AS (
+    SELECT DISTINCT start_date, vehicle_id, {_q.digits('vehicle_timestamp_str')} AS t FROM vehicle_positions
+),
+k AS (SELECT * FROM r WHERE start_date IS NOT NULL AND vehicle_id IS NOT NULL AND t IS NOT NULL),
+n AS (SELECT *, lead(t) OVER (PARTITION BY start_date, vehicle_id ORDER BY t) AS nt FROM k)
+SELECT start_date, vehicle_id, {_q.ts('t')} AS silent_from, {_q.ts('nt')} AS silent_until, nt - t AS silence_second
+FROM n WHERE nt - t > 180"""

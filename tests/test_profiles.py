@@ -22,6 +22,7 @@ CASES = [
     (jobs.route_day_punctuality, profiles.ROUTE_DAY_PUNCTUALITY_SQL),
     (jobs.delay_propagation, profiles.DELAY_PROPAGATION_SQL),
     (jobs.segment_travel_anomalies, profiles.SEGMENT_TRAVEL_ANOMALIES_SQL),
+    (jobs.feed_silence, profiles.FEED_SILENCE_SQL),
 ]
 
 
