@@ -23,7 +23,7 @@ from railtrace.llm.texts import read_table
 
 #: White space that separates words: space, tab, newline, vertical tab, form feed, carriage return.
 SPACES = " \t\n\u000b\f\r"
-SYMBOLS = "#*$%&|<>"
+SYMBOL = "[#*$%&|<>]"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 #: Signals that grow as a text gets worse, as shares between 0 and 1.
@@ -83,16 +83,15 @@ def text_counts(text: Column) -> Column:
     ``n_lines`` counts lines with a word; ``n_dup_lines`` those equal to an earlier one.
     """
     text = F.coalesce(text, F.lit(""))
-    bare = F.translate(text, SPACES, "")
     trimmed = F.btrim(text, F.lit(SPACES))
     words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, "[ \\t-\\r]+"))
-    lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "")
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike("[^ \\t-\\r]"))
     return _let(
-        F.struct(words.alias("words"), lines.alias("lines")),
+        F.struct(words.alias("words"), lines.alias("lines"), F.array_join(words, "").alias("bare")),
         lambda t: F.struct(
             F.size(t["words"]).cast("long").alias("n_words"),
-            F.length(bare).cast("long").alias("word_chars"),
-            (F.length(bare) - F.length(F.translate(bare, SYMBOLS, ""))).cast("long").alias("n_symbols"),
+            F.length(t["bare"]).cast("long").alias("word_chars"),
+            F.regexp_count(t["bare"], F.lit(SYMBOL)).cast("long").alias("n_symbols"),
             (F.size(t["lines"]) - F.size(F.array_distinct(t["lines"]))).cast("long").alias("n_dup_lines"),
             _repeat_words(t["words"]).cast("long").alias("n_repeat_words"),
             F.size(t["lines"]).cast("long").alias("n_lines"),
@@ -100,9 +99,18 @@ def text_counts(text: Column) -> Column:
     )
 
 
-def base_failed(counts: str = "") -> Column:
+def with_counts(docs: DataFrame, text: str, *kept: Column) -> DataFrame:
+    """The columns ``kept`` and the counts of the column ``text``.
+
+    The counts come out of a generator: a filter on plain expressions would be
+    moved below them and count every text again for each column it names.
+    """
+    return docs.select(*kept, F.inline(F.array(text_counts(F.col(text)))))
+
+
+def base_failed() -> Column:
     """Too short, or more than half of the words repeat."""
-    return F.expr(f"{counts}n_words < 50 OR 100 * {counts}n_repeat_words > 50 * {counts}n_words")
+    return F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")
 
 
 def _log_factorial(n: str) -> str:
@@ -201,9 +209,15 @@ def certified_cutoffs(
     return best
 
 
-def judge(counted: DataFrame, cutoffs: DataFrame, stratum: str = "stratum") -> DataFrame:
-    """``counted`` with ``base_failed`` and ``kept``; strata without cutoffs follow the base rules only."""
-    joined = counted.join(cutoffs.withColumnRenamed("stratum", "_of"), F.col(stratum).eqNullSafe(F.col("_of")), "left")
+def judge(counted: DataFrame, cutoffs: DataFrame, stratum: str = "stratum", most_strata: int = 10_000) -> DataFrame:
+    """``counted`` with ``base_failed`` and ``kept``; strata without cutoffs follow the base rules only.
+
+    The cutoffs are broadcast as long as there are at most ``most_strata`` of them.
+    """
+    cutoffs = cutoffs.withColumnRenamed("stratum", "_of").checkpoint()
+    if cutoffs.count() <= most_strata:
+        cutoffs = F.broadcast(cutoffs)
+    joined = counted.join(cutoffs, F.col(stratum).eqNullSafe(F.col("_of")), "left")
     over = reduce(
         lambda a, b: a | b,
         [F.coalesce(F.expr(f"{e} > cut_{name}"), F.lit(False)) for name, e in SIGNALS.items()],
@@ -222,10 +236,6 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     they are the costly part. Languages are the strata.
     """
     docs = read_table(spark, tables_dir, "documents")
-    counted = (
-        docs.select("doc_id", F.col("lang").alias("stratum"), text_counts(F.col("text")).alias("c"))
-        .select("doc_id", "stratum", "c.*")
-        .checkpoint()
-    )
+    counted = with_counts(docs, "text", F.col("doc_id"), F.col("lang").alias("stratum")).checkpoint()
     cutoffs = certified_cutoffs(counted, read_table(spark, tables_dir, "labels"))
     return judge(counted, cutoffs).select("doc_id", *COUNTS, "base_failed", "kept", F.col("stratum").alias("lang"))
