@@ -51,6 +51,15 @@ class TextEncoder:
         self.keeps_space = keeps_space
         self.most_known = most_known
         self.known = _Known()
+        # Words are encoded many at a time, since a call costs more than a short word.
+        # A token that no listed word can hold tells them apart: a lone bar, or the
+        # space that starts every word of a vocabulary that keeps spaces.
+        vocabulary = self.tokenizer.get_vocab()
+        self.starts = np.zeros(max(vocabulary.values()) + 1, bool)
+        if keeps_space:
+            self.starts[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
+        else:
+            self.starts[self.tokenizer.encode("|", add_special_tokens=False).ids] = True
 
     def _pieces(self, text: str) -> list:
         """Words; with kept spaces a plain string stands for a space and the word, a tuple for itself."""
@@ -67,12 +76,33 @@ class TextEncoder:
             return piece[0]
         return " " + piece if self.keeps_space else piece
 
+    def _single(self, pieces: list) -> dict:
+        coded = self.tokenizer.encode_batch_fast([self._plain(p) for p in pieces], add_special_tokens=False)
+        return {p: np.array(c.ids, "<u4").tobytes() for p, c in zip(pieces, coded)}
+
+    def _fresh(self, pieces: list, at_once: int = 1000) -> dict:
+        """Ids of distinct pieces; those that could be mistaken for a boundary are encoded alone."""
+        odd = [p for p in pieces if isinstance(p, tuple) or not p or p.isspace() or "|" in p]
+        out, plain = self._single(odd), list(set(pieces).difference(odd))
+        groups = [plain[i : i + at_once] for i in range(0, len(plain), at_once)]
+        before = " " if self.keeps_space else " | "
+        joined = [before + before.join(group) for group in groups]
+        for group, coded in zip(groups, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
+            ids = np.array(coded.ids, "<u4")
+            edges = np.flatnonzero(self.starts[ids])
+            if len(edges) != len(group):
+                out.update(self._single(group))
+                continue
+            first = (4 * (edges + (not self.keeps_space))).tolist()
+            last = [*(4 * edges[1:]).tolist(), 4 * len(ids)]
+            data = ids.tobytes()
+            out.update({p: data[a:b] for p, a, b in zip(group, first, last)})
+        return out
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         pieces = [self._pieces(text) for text in texts]
-        fresh = list(set().union(*pieces).difference(self.known))
-        coded = self.tokenizer.encode_batch_fast([self._plain(p) for p in fresh], add_special_tokens=False)
-        new = {p: np.array(c.ids, "<u4").tobytes() for p, c in zip(fresh, coded)}
+        new = self._fresh(list(set().union(*pieces).difference(self.known)))
         if len(self.known) + len(new) <= self.most_known:
             self.known.update(new)
             self.known.passing = {}
