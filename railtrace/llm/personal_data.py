@@ -109,7 +109,7 @@ def stretches(text: str, margin: int = 24) -> list[tuple[int, int]]:
     return [(a, b) for a, b in out]
 
 
-def train(texts: list[str], most_windows: int = 3000, steps: int = 250) -> CharacterTagger | None:
+def train(texts: list[str], most_windows: int = 3000, steps: int = 500) -> CharacterTagger | None:
     """Learn from the base spans in ``texts``; None if they hold no span."""
     x, y, positive = [], [], 0
     for text in texts:
