@@ -36,6 +36,19 @@ def whole_number(c: Column | str, type_name: str = "int") -> Column:
     return F.when(text.rlike(WHOLE_NUMBER), text.try_cast(type_name))
 
 
+def is_json_object(value: Column) -> Column:
+    """True when binary ``value`` is UTF-8 text holding one JSON object and nothing else.
+
+    The parser stops after the first complete value. Text after it is noticed
+    because it breaks a list, or another object, that is put around the value.
+    """
+    text = value.cast("string")
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    held = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    is_object = F.try_variant_get(held, "$.v", "map<string,variant>").isNotNull()
+    return F.coalesce(F.is_valid_utf8(text) & (F.size(listed) == 1) & is_object, F.lit(False))
+
+
 def seconds_to_timestamp(seconds: Column) -> Column:
     """Epoch seconds to a timestamp; null outside the representable range."""
     return F.when(

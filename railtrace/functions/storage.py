@@ -20,16 +20,3 @@ def is_file(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
 
-
-def content_stamp(spark: SparkSession, path: str) -> str:
-    """Total size and latest modification time of everything below ``path`` (empty if absent)."""
-    fs, p = _fs_path(spark, path)
-    if not fs.exists(p):
-        return ""
-    files = fs.listFiles(p, True)
-    size, latest = 0, 0
-    while files.hasNext():
-        status = files.next()
-        size += status.getLen()
-        latest = max(latest, status.getModificationTime())
-    return f"{size}:{latest}"

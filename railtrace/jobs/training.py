@@ -9,18 +9,15 @@ from there and run the training job only when no complete save exists yet.
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from railtrace.functions.storage import content_stamp, path_exists
+from railtrace.functions.storage import path_exists
 from railtrace.jobs.visits import eta_frame
 from railtrace.operators.visits import VISIT_KEY
 from railtrace.plans import models, training
-from railtrace.session import prepare, run_folder, storage_root
+from railtrace.session import home_folder, prepare, storage_root
 from railtrace.sources.tables import PING_LOG, PREDICTION_REQUESTS, TIMETABLE, read_table, table_path
 
 METRICS_SCHEMA = T.StructType(
@@ -37,15 +34,12 @@ COMPLETE_MARKER = "_TRAINING_COMPLETE"
 
 
 def model_home(spark: SparkSession, tables_dir: str) -> str:
-    """Where models trained on the current contents of ``tables_dir`` are kept.
+    """Where models trained on ``tables_dir`` are kept.
 
-    The folder name hashes the source folder with the size and modification
-    time of the tables training reads, so changed sources get new models.
+    The folder stays the same when the sources grow, so scoring keeps using the
+    latest saved model until the training job runs again.
     """
-    stamps = [content_stamp(spark, table_path(tables_dir, t)) for t in (PING_LOG, TIMETABLE)]
-    key = "|".join([os.path.abspath(tables_dir), *stamps])
-    tag = hashlib.sha1(key.encode()).hexdigest()[:12]
-    return f"{storage_root(spark)}/models/travel_time-{tag}"
+    return home_folder(spark, tables_dir, "models/travel_time")
 
 
 def prepared_training(spark: SparkSession, tables_dir: str) -> training.TrainingPrep:
@@ -54,10 +48,14 @@ def prepared_training(spark: SparkSession, tables_dir: str) -> training.Training
 
 
 def split_rows(prep: training.TrainingPrep) -> tuple[DataFrame, DataFrame]:
-    """Train and test rows, each cut to partitions sized for iterative fitting."""
-    train = models.right_size(prep.rows.where(F.col("split") == "train")).persist()
-    test = models.right_size(prep.rows.where(F.col("split") == "test")).persist()
-    return train, test
+    """Train and test rows."""
+    return prep.rows.where(F.col("split") == "train"), prep.rows.where(F.col("split") == "test")
+
+
+def kept_rows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Train and test rows held for a learner that reads them many times; release them afterwards."""
+    train, test = split_rows(prepared_training(spark, tables_dir))
+    return train.persist(), test.persist()
 
 
 def training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,9 +65,9 @@ def training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     prepare(spark)
     prep = prepared_training(spark, tables_dir)
-    folder = run_folder(spark, "training_set")
-    training.cleaning_audit(prep).write.mode("overwrite").parquet(f"{folder}/audit")
-    prep.dictionary.write.mode("overwrite").parquet(f"{folder}/dictionary")
+    home = model_home(spark, tables_dir)
+    training.cleaning_audit(prep).write.mode("overwrite").parquet(f"{home}/audit")
+    prep.dictionary.write.mode("overwrite").parquet(f"{home}/dictionary")
     return prep.training_set()
 
 
@@ -88,14 +86,17 @@ def iqr_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_iqr_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sketch-based quartiles and fences for large inputs."""
     prepare(spark)
-    cleaned = training.cleaning_flags(eta_frame(spark, tables_dir, "compat")).where("_clean")
+    storage_root(spark)
+    cleaned = training.cleaning_flags(eta_frame(spark, tables_dir, "compat")).where("_clean").checkpoint()
     return training.approx_iqr_summary(cleaned)
 
 
 def trip_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The trip code dictionary that training uses and scoring reuses."""
+    """The trip code dictionary that training uses and scoring reuses, saved next to the models."""
     prepare(spark)
-    return prepared_training(spark, tables_dir).dictionary
+    dictionary = prepared_training(spark, tables_dir).dictionary
+    dictionary.write.mode("overwrite").parquet(f"{model_home(spark, tables_dir)}/dictionary")
+    return dictionary
 
 
 def split_temporal(spark: SparkSession, tables_dir: str, cutoff: str = "20260313") -> DataFrame:
@@ -104,10 +105,6 @@ def split_temporal(spark: SparkSession, tables_dir: str, cutoff: str = "20260313
     return training.split_temporal(prepared_training(spark, tables_dir).rows, cutoff)
 
 
-def _metrics_row(run_name: str, metrics: DataFrame, **extra) -> DataFrame:
-    return metrics.select(F.lit(run_name).alias("run_name"), *[F.lit(v).alias(k) for k, v in extra.items()], "*")
-
-
 def baseline_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Historical-mean model: fit on train rows, error on test rows, recorded."""
     prepare(spark)
@@ -176,7 +173,7 @@ def _release(*frames: DataFrame) -> None:
 def train_linear(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Linear regression on the six features."""
     prepare(spark)
-    train, test = split_rows(prepared_training(spark, tables_dir))
+    train, test = kept_rows(spark, tables_dir)
     metrics = _fit_and_measure("Linear Model", models.linear_regression(), train, test)[1]
     _release(train, test)
     return metrics
@@ -185,7 +182,7 @@ def train_linear(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Random-forest regression on the six features."""
     prepare(spark)
-    train, test = split_rows(prepared_training(spark, tables_dir))
+    train, test = kept_rows(spark, tables_dir)
     metrics = _fit_and_measure("Forest Model", models.random_forest(), train, test)[1]
     _release(train, test)
     return metrics
@@ -194,7 +191,7 @@ def train_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_dwell_regressor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stop duration as the target: historical mean against boosted trees."""
     prepare(spark)
-    train, test = split_rows(prepared_training(spark, tables_dir))
+    train, test = kept_rows(spark, tables_dir)
     dwell = (F.unix_seconds("departure_time") - F.unix_seconds("arrival_time")).cast("double")
     train = train.withColumn("dwell_second", dwell)
     test = test.withColumn("dwell_second", dwell)
@@ -217,15 +214,17 @@ def run_training(spark: SparkSession, tables_dir: str, parallelism: int | None =
     prepare(spark)
     home = model_home(spark, tables_dir)
     prep = prepared_training(spark, tables_dir)
-    train, test = split_rows(prep)
+    train, test = (rows.persist() for rows in split_rows(prep))
 
     means = models.fit_mean_model(train)
     baseline = models.regression_metrics(means.predict(test)).first().asDict()
     models.save_mean_model(means, prep.dictionary, f"{home}/baseline")
 
-    default_point = models.GridPoint(-1, models.DEFAULT_DEPTH, models.DEFAULT_RATE)
-    results = models.fit_grid([default_point, *models.grid()], train, test, parallelism)
-    (_, default_model, default_metrics), searched = results[0], results[1:]
+    searched = models.fit_grid(models.grid(), train, test, parallelism)
+    # The default settings are one of the grid's points.
+    default_point, default_model, default_metrics = next(
+        r for r in searched if (r[0].depth, r[0].rate) == (models.DEFAULT_DEPTH, models.DEFAULT_RATE)
+    )
     models.save_model(default_model, prep.dictionary, f"{home}/default")
     best_point, best_model, best_metrics = models.best_of(searched)
     models.save_model(best_model, prep.dictionary, f"{home}/best")
@@ -253,14 +252,6 @@ def _trained(spark: SparkSession, tables_dir: str) -> str:
     return home
 
 
-def _last_runs(spark: SparkSession, home: str) -> DataFrame:
-    """The twelve runs of the latest complete training job."""
-    recorded = spark.read.schema(METRICS_SCHEMA).parquet(f"{home}/metrics")
-    return recorded.where(F.col("run_name") != "Baseline Model").unionByName(
-        recorded.where(F.col("run_name") == "Baseline Model").limit(1)
-    ).dropDuplicates(["run_name"])
-
-
 def train_and_select(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole training job: twelve recorded runs, winner saved."""
     prepare(spark)
@@ -270,7 +261,7 @@ def train_and_select(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_boosted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Default boosted trees (100 trees, depth 5, rate 0.1): saved with its features; test error."""
     prepare(spark)
-    train, test = split_rows(prepared_training(spark, tables_dir))
+    train, test = kept_rows(spark, tables_dir)
     model, metrics = _fit_and_measure(
         "Boosted Model", models.boosted_trees(), train, test
     )
@@ -283,7 +274,7 @@ def train_boosted(spark: SparkSession, tables_dir: str) -> DataFrame:
 def grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nine boosted-tree fits over depth and rate, the best one marked."""
     prepare(spark)
-    train, test = split_rows(prepared_training(spark, tables_dir))
+    train, test = kept_rows(spark, tables_dir)
     results = models.fit_grid(models.grid(), train, test)
     _release(train, test)
     best = models.best_of(results)[0].index

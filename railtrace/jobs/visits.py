@@ -8,7 +8,7 @@ from railtrace.operators import eta as eta_ops
 from railtrace.operators import timetable as timetable_ops
 from railtrace.operators import visits as visit_ops
 from railtrace.plans import layers
-from railtrace.session import prepare, run_folder
+from railtrace.session import home_folder, prepare
 from railtrace.sources.tables import PING_LOG, STATIONS, TIMETABLE, read_table
 
 
@@ -22,14 +22,14 @@ def stop_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild and store the stop-visit table; return the stored rows."""
     prepare(spark)
     visits = visit_ops.stop_visits(read_table(spark, tables_dir, PING_LOG))
-    return layers.materialize(visits, f"{run_folder(spark, 'stop_visits')}/silver_vehicle_positions", sort_runs="local")
+    return layers.materialize(visits, f"{home_folder(spark, tables_dir, 'stop_visits')}/silver_vehicle_positions", sort_runs="local")
 
 
 def typed_stop_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild and store the typed timetable; return the stored rows."""
     prepare(spark)
     typed = timetable_ops.typed_stop_times(read_table(spark, tables_dir, TIMETABLE))
-    return layers.materialize(typed, f"{run_folder(spark, 'typed_stop_times')}/silver_stop_times")
+    return layers.materialize(typed, f"{home_folder(spark, tables_dir, 'typed_stop_times')}/silver_stop_times")
 
 
 def timetable_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def eta_frame(spark: SparkSession, tables_dir: str, mode: str = "compat") -> Dat
 def eta_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild and store the gold ETA table (compatible mode), sorted by run."""
     gold = eta_frame(spark, tables_dir, "compat")
-    return layers.materialize(gold, f"{run_folder(spark, 'eta_features')}/gold_eta_features", sort_runs="global")
+    return layers.materialize(gold, f"{home_folder(spark, tables_dir, 'eta_features')}/gold_eta_features", sort_runs="global")
 
 
 def eta_features_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def refresh_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, PING_LOG),
         read_table(spark, tables_dir, TIMETABLE),
         read_table(spark, tables_dir, STATIONS),
-        run_folder(spark, "layers"),
+        home_folder(spark, tables_dir, "layers"),
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtrace.functions import sql_fragments as _q
-from railtrace.functions.parsing import utc_instant
+from railtrace.functions.parsing import is_json_object, utc_instant
 from railtrace.functions.series import with_neighbours, with_running_count
 from railtrace.session import storage_root
 
@@ -24,15 +24,6 @@ SCRAPE_SECONDS = 15
 SAMPLES_PER_HOUR = HOUR // SCRAPE_SECONDS
 
 
-def is_json_object(value: Column) -> Column:
-    """True when binary ``value`` is UTF-8 text holding a JSON object."""
-    text = value.cast("string")
-    parsed = F.try_parse_json(text)
-    return F.coalesce(
-        F.is_valid_utf8(text) & F.try_variant_get(parsed, "$", "map<string,variant>").isNotNull(), F.lit(False)
-    )
-
-
 def hour_start(ts: Column | str) -> Column:
     c = F.col(ts) if isinstance(ts, str) else ts
     return F.timestamp_seconds(F.floor(F.unix_seconds(c) / HOUR) * HOUR)

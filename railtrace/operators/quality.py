@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from railtrace.functions import sql_fragments as _q
-from railtrace.functions.parsing import whole_number
+from railtrace.functions.parsing import WHOLE_NUMBER, whole_number
 
 #: Ingestion more than this many seconds after the vehicle's clock counts as late.
 LATE_AFTER_SECONDS = 3600
@@ -28,9 +28,8 @@ def ping_quality_report(pings: DataFrame) -> DataFrame:
         "no_trip": F.col("trip_id").isNull(),
         "bad_sequence": seq_text.isNotNull() & whole_number(seq_text).isNull(),
         "null_vehicle_time": vt_text.isNull(),
-        "bad_vehicle_time": vt_text.isNotNull() & vt.isNull(),
-        "late_rows": (F.unix_micros("processing_timestamp") - F.try_multiply(vt, F.lit(1000000)))
-        > LATE_AFTER_SECONDS * 1000000,
+        "bad_vehicle_time": vt_text.isNotNull() & ~F.trim(vt_text).rlike(WHOLE_NUMBER),
+        "late_rows": F.unix_micros("processing_timestamp") / 1e6 - vt.cast("double") > LATE_AFTER_SECONDS,
     }
     copies = pings.groupBy(*pings.columns).agg(F.count(F.lit(1)).alias("_copies"))
     weighted = [

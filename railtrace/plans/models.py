@@ -36,27 +36,6 @@ GRID_DEPTHS = [3, 5, 7]
 GRID_RATES = [0.01, 0.05, 0.1]
 
 
-#: Rows per partition for iterative model fitting: enough to amortise the
-#: per-task cost of each boosting round.
-ROWS_PER_PARTITION = 10_000
-#: At most this many partitions per core, so large inputs use every core a few times over.
-PARTITIONS_PER_CORE = 3
-
-
-def right_size(rows: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Repartition ``rows`` to about ``rows_per_partition`` rows each, at most 3 partitions per core.
-
-    Iterative learners run many small jobs over the same rows; tiny partitions
-    make every round pay scheduling overhead many times over, while too few
-    leave cores idle.
-    """
-    n = rows.count()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    target = max(1, min(-(-n // rows_per_partition), PARTITIONS_PER_CORE * cores))
-    current = rows.rdd.getNumPartitions()
-    return rows.coalesce(target) if target < current else rows.repartition(target)
-
-
 # ---------------------------------------------------------------- metrics
 
 

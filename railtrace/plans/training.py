@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from railtrace.functions import sql_fragments as _q
 from railtrace.functions.ordering import dense_codes, exact_quantiles
 from railtrace.operators.visits import RUN_KEY
+from railtrace.session import storage_root
 
 LABEL = "travel_time_second"
 FEATURES = [
@@ -122,6 +123,7 @@ def split_of(seed: int = SPLIT_SEED) -> Column:
 
 def prepare_training(eta_rows: DataFrame, seed: int = SPLIT_SEED) -> TrainingPrep:
     """Flags, fences, dictionary and model rows from compatible-mode ETA rows."""
+    storage_root(eta_rows.sparkSession)
     flagged = cleaning_flags(eta_rows).checkpoint(eager=True)
     n, (q1, q3) = exact_quantiles(flagged.where("_clean"), LABEL, [0.25, 0.75])
     fences = Fences(n, q1, q3)

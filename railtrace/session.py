@@ -9,6 +9,7 @@ and register it as the checkpoint folder.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -20,6 +21,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # An object that repeats a field name is still a JSON object.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -66,6 +69,8 @@ def storage_root(spark: SparkSession) -> str:
     if not root:
         root = sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_railtrace"
     if not sc.getCheckpointDir():
@@ -78,6 +83,16 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{storage_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def home_folder(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """The lasting folder of one job over one source folder.
+
+    Running the job again finds its earlier tables, stream checkpoints and
+    models there, whatever has been added to the sources since.
+    """
+    tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{storage_root(spark)}/{name}-{tag}"
+
+
 def object_store_settings(endpoint: str, path_style: bool = True) -> dict[str, str]:
     """Settings that let sources and sinks use ``s3a://`` paths on an S3-compatible store.
 

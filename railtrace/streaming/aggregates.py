@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from railtrace.functions import sql_fragments as _q
 from railtrace.functions.parsing import DIGITS_ONLY, seconds_to_timestamp, whole_number
-from railtrace.operators.monitoring import is_json_object
+from railtrace.functions.parsing import is_json_object
 from railtrace.operators.profiles import MIN_VALID_EPOCH_SECONDS
 
 #: Pings up to this late (behind the newest event time seen) still count.

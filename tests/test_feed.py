@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from railtrace.jobs import feed as jobs
+from railtrace.session import prepare
 from railtrace.sources import feed, feed_codec
 from tests.sqlcheck import assert_same_rows, duckdb_rows
 
@@ -127,3 +128,25 @@ def test_text_csv_reader_keeps_text_and_picks_by_name(spark, tmp_path):
     path.write_text("stop_sequence,stop_id,trip_id,arrival_time\n1,001,T1,5:00:00\n2,07012,T1,25:10:00\n")
     rows = read_text_csv(spark, str(path), ["trip_id", "arrival_time", "stop_id", "stop_sequence"]).collect()
     assert [tuple(r) for r in rows] == [("T1", "5:00:00", "001", "1"), ("T1", "25:10:00", "07012", "2")]
+
+
+def test_only_whole_json_objects_count(spark):
+    """Broken and trailing text is made up for the test."""
+    from railtrace.functions.parsing import is_json_object
+
+    cases = {
+        b'{"a": 1}': True,
+        b' {"a": 1, "a": 2} ': True,
+        b'{"a": 1} x': False,
+        b'{"a": 1}]': False,
+        b'{"a": 1}}': False,
+        b'{"a": 1}, {}': False,
+        b"[1]": False,
+        b'{"a": "\xff"}': False,
+        b"": False,
+        None: False,
+    }
+    prepare(spark)
+    rows = spark.createDataFrame([(bytearray(k) if k is not None else None,) for k in cases], "value binary")
+    got = [r[0] for r in rows.coalesce(1).select(is_json_object(rows.value)).collect()]
+    assert got == list(cases.values())
