@@ -73,6 +73,14 @@ def station_headways(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.station_headways(visits, typed)
 
 
+def headway_regularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and evenness of headways per route, station, direction and local hour."""
+    prepare(spark)
+    visits = visit_ops.stop_visits(read_table(spark, tables_dir, PING_LOG), ("route_id",), (profiles.visit_route_agg(),))
+    typed = timetable_ops.typed_stop_times(read_table(spark, tables_dir, TIMETABLE))
+    return profiles.headway_regularity(profiles.with_run_route(visits), typed)
+
+
 def late_visit_changes(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Visits that appeared or moved due to pings ingested after ``as_of`` (UTC)."""
     prepare(spark)

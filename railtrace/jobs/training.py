@@ -134,6 +134,12 @@ def _record(spark: SparkSession, home: str, rows: DataFrame) -> None:
     )
 
 
+def rolling_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error of past averages on every service date, each learned from earlier dates alone."""
+    prepare(spark)
+    return models.rolling_backtest(prepared_training(spark, tables_dir).rows)
+
+
 def predicted_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next-stop arrival predicted by the historical mean for each test row."""
     prepare(spark)

@@ -4,8 +4,8 @@ Every profile is a hash aggregation with Spark's partial (map-side)
 aggregation, so a hot route or trip is pre-combined in each task before the
 shuffle. Exact medians use Spark's ``percentile``, which also merges partial
 value counts; per group its state is bounded by the number of distinct whole
-seconds, not by rows. Windows are partitioned by run or by (station, day),
-both bounded by a timetable, never by the feed's size.
+seconds, not by rows. Windows are partitioned by run, which a timetable bounds,
+or by station and hour.
 """
 
 from __future__ import annotations
@@ -186,6 +186,18 @@ def vehicle_day_summary(pings: DataFrame) -> DataFrame:
     )
 
 
+def arrival_gaps(visits: DataFrame, keys: list[str]) -> DataFrame:
+    """Distinct arrivals per ``keys``, with their ``visits`` and the ``gap`` in seconds since the arrival before.
+
+    Arrivals are compared hour by hour, so a busy station is spread over tasks.
+    Null keys count as values.
+    """
+    arrivals = visits.groupBy(F.struct(*keys).alias("_series"), "arrival_time").agg(F.count(F.lit(1)).alias("visits"))
+    near = with_neighbours(arrivals, ["_series"], "arrival_time", bucket_seconds=3600)
+    gap = F.unix_seconds("arrival_time") - F.unix_seconds("_prev_ts")
+    return near.select("_series.*", "arrival_time", "visits", gap.alias("gap"))
+
+
 def station_headways(visits: DataFrame, typed_times: DataFrame) -> DataFrame:
     """Intervals between consecutive arrivals per (station, service day)."""
     located = (
@@ -194,18 +206,59 @@ def station_headways(visits: DataFrame, typed_times: DataFrame) -> DataFrame:
         .join(visit_stations(typed_times), ["trip_id", "current_stop_sequence"])
         .where(F.col("stop_id").isNotNull())
     )
-    w = Window.partitionBy("stop_id", "start_date").orderBy("arrival_time")
-    gaps = located.select(
+    gaps = arrival_gaps(located, ["stop_id", "start_date"])
+    together = F.when(F.col("visits") > 1, F.lit(0))  # trains that arrive in the same second
+    per_day = gaps.groupBy("stop_id", "start_date").agg(
+        F.sum("visits").alias("visits"),
+        F.sum("gap").alias("_span"),
+        F.min(F.coalesce(together, "gap")).alias("min_headway_second"),
+        F.max(F.coalesce("gap", together)).alias("max_headway_second"),
+    )
+    headways = F.col("visits") - 1
+    return per_day.select(
         "stop_id",
         "start_date",
-        (F.unix_seconds("arrival_time") - F.unix_seconds(F.lag("arrival_time").over(w))).alias("headway"),
+        "visits",
+        headways.alias("headways"),
+        F.when(headways > 0, F.coalesce("_span", F.lit(0)) / headways).alias("mean_headway_second"),
+        "min_headway_second",
+        "max_headway_second",
     )
-    return gaps.groupBy("stop_id", "start_date").agg(
-        F.count(F.lit(1)).alias("visits"),
-        (F.count(F.lit(1)) - 1).alias("headways"),
-        F.avg("headway").alias("mean_headway_second"),
-        F.min("headway").alias("min_headway_second"),
-        F.max("headway").alias("max_headway_second"),
+
+
+def headway_regularity(visits: DataFrame, typed_times: DataFrame) -> DataFrame:
+    """How evenly trains follow each other per route, station, next station and local hour.
+
+    ``visits`` carry their run's ``route_id``. ``headway_cv`` is the deviation of
+    the headways as a share of their mean: 0 for perfectly even service.
+    """
+    by_sequence = Window.partitionBy("trip_id").orderBy("current_stop_sequence")
+    stations = visit_stations(typed_times).withColumn("towards", F.lead("stop_id").over(by_sequence))
+    located = (
+        keyed_visits(visits)
+        .where(F.unix_seconds("arrival_time") >= MIN_VALID_EPOCH_SECONDS)
+        .join(stations, ["trip_id", "current_stop_sequence"])
+        .where(F.col("stop_id").isNotNull())
+    )
+    gaps = arrival_gaps(located, ["start_date", "route_id", "stop_id", "towards"])
+    gap = F.col("gap").cast("double")
+    hours = gaps.groupBy(
+        "route_id", "stop_id", "towards", local_hour("arrival_time", SERVICE_ZONE_OFFSET_SECONDS).alias("local_hour")
+    ).agg(
+        (F.sum("visits") - F.count_if(F.col("gap").isNull())).alias("headways"),
+        F.coalesce(F.sum(gap), F.lit(0.0)).alias("_sum"),
+        F.coalesce(F.sum(gap * gap), F.lit(0.0)).alias("_squares"),
+    )
+    n = F.col("headways")
+    spread = F.sqrt(F.greatest(n * F.col("_squares") - F.col("_sum") * F.col("_sum"), F.lit(0.0)))
+    return hours.where(n > 0).select(
+        "route_id",
+        "stop_id",
+        "towards",
+        "local_hour",
+        "headways",
+        (F.col("_sum") / n).alias("mean_headway_second"),
+        F.when(F.col("_sum") > 0, spread / F.col("_sum")).alias("headway_cv"),
     )
 
 
@@ -477,6 +530,24 @@ SELECT stop_id, start_date, count(*) AS visits, count(*) - 1 AS headways, avg(h)
        min(h) AS min_headway_second, max(h) AS max_headway_second
 FROM gaps GROUP BY 1, 2"""
 
+HEADWAY_REGULARITY_SQL = f"""WITH {_q.VISITS_CTE}, {_q.TIMES_CTE},
+routes AS (SELECT start_date, trip_id, min(route_id) AS route_id FROM vehicle_positions GROUP BY 1, 2),
+places AS (SELECT trip_id, seq, min(stop_id) AS stop_id FROM times WHERE seq IS NOT NULL GROUP BY 1, 2),
+ahead AS (SELECT *, lead(stop_id) OVER (PARTITION BY trip_id ORDER BY seq) AS towards FROM places),
+located AS (
+    SELECT v.start_date, r.route_id, a.stop_id, a.towards, v.arr
+    FROM visits v JOIN ahead a ON v.trip_id = a.trip_id AND v.seq = a.seq
+    JOIN routes r ON v.start_date = r.start_date AND v.trip_id = r.trip_id
+    WHERE v.arr >= {MIN_VALID_EPOCH_SECONDS} AND a.stop_id IS NOT NULL
+),
+gaps AS (
+    SELECT *, arr - lag(arr) OVER (PARTITION BY start_date, route_id, stop_id, towards ORDER BY arr) AS h FROM located
+)
+SELECT route_id, stop_id, towards, CAST({_q.pmod('arr + 32400', 86400)} // 3600 AS INTEGER) AS local_hour,
+       count(*) AS headways, avg(h) AS mean_headway_second,
+       CASE WHEN avg(h) > 0 THEN stddev_pop(h) / avg(h) END AS headway_cv
+FROM gaps WHERE h IS NOT NULL GROUP BY 1, 2, 3, 4"""
+
 LATE_VISIT_CHANGES_SQL = f"""WITH {_q.PINGS_CTE},
 early AS (
     SELECT start_date, trip_id, seq, min(vt) AS arr, max(vt) AS dep FROM pings

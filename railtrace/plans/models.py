@@ -20,7 +20,7 @@ from dataclasses import dataclass, field
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from railtrace.plans.training import BASELINE_KEY, FEATURES, LABEL
@@ -39,22 +39,25 @@ GRID_RATES = [0.01, 0.05, 0.1]
 # ---------------------------------------------------------------- metrics
 
 
-def regression_metrics(scored: DataFrame, label: str = LABEL, prediction: str = PREDICTION) -> DataFrame:
-    """MAE, RMSE and R^2 in one aggregation; R^2 is 1 or 0 when labels are constant."""
+def regression_metrics(
+    scored: DataFrame, label: str = LABEL, prediction: str = PREDICTION, by: Sequence[str] = (), **also: Column
+) -> DataFrame:
+    """MAE, RMSE and R^2 per group, and further named aggregates; R^2 is 1 or 0 when labels are constant."""
     y, p = F.col(label).cast("double"), F.col(prediction).cast("double")
     e = y - p
-    agg = scored.agg(
+    agg = scored.groupBy(*by).agg(
         F.count(F.lit(1)).alias("test_rows"),
         F.avg(F.abs(e)).alias("mae"),
         F.avg(e * e).alias("_mse"),
         F.var_pop(y).alias("_var"),
         F.max(F.abs(e)).alias("_max_err"),
+        *[total.alias(name) for name, total in also.items()],
     )
     r2 = F.when(
         F.col("_var").isNull() | (F.col("_var") == 0),
         F.when(F.col("_max_err") == 0, F.lit(1.0)).otherwise(F.lit(0.0)),
     ).otherwise(1 - F.col("_mse") / F.col("_var"))
-    return agg.select("test_rows", "mae", F.sqrt("_mse").alias("rmse"), r2.alias("r2"))
+    return agg.select(*by, "test_rows", *also, "mae", F.sqrt("_mse").alias("rmse"), r2.alias("r2"))
 
 
 # ---------------------------------------------------------------- historical mean
@@ -86,6 +89,35 @@ def fit_mean_model(train: DataFrame, label: str = LABEL, keys: Sequence[str] = B
     return MeanModel(means, overall, list(keys))
 
 
+def rolling_backtest(rows: DataFrame) -> DataFrame:
+    """Error of the historical mean on each service date, fitted on earlier dates alone.
+
+    Labels are summed per key and date first. Running totals over those sums
+    give every date its own model, so no row is read once per later date. The
+    totals over all keys hold one row per service date and are broadcast.
+    """
+    day = "start_date"
+    rows = rows.where(F.col(day).isNotNull()).select(day, *BASELINE_KEY, LABEL)
+    sums = [F.sum(LABEL).alias("_sum"), F.count(LABEL).alias("_count")]
+
+    def earlier(column: str, series: WindowSpec) -> Column:
+        return F.sum(column).over(series.orderBy(day).rowsBetween(Window.unboundedPreceding, -1))
+
+    key, all_keys = Window.partitionBy(*BASELINE_KEY), Window.partitionBy()
+    group_mean = earlier("_sum", key) / earlier("_count", key)
+    means = rows.groupBy(day, *BASELINE_KEY).agg(*sums).select(day, *BASELINE_KEY, group_mean.alias("_group_mean"))
+    days = rows.groupBy(day).agg(*sums).select(
+        day, earlier("_count", all_keys).alias("train_rows"), earlier("_sum", all_keys).alias("_train_sum")
+    )
+    scored = (
+        rows.join(means, [day, *BASELINE_KEY], "left")
+        .join(F.broadcast(days.where("train_rows > 0")), day)
+        .withColumn(PREDICTION, F.coalesce(F.col("_group_mean"), F.col("_train_sum") / F.col("train_rows")))
+    )
+    unseen = F.count_if(F.col("_group_mean").isNull())
+    return regression_metrics(scored, by=[day, "train_rows"], unseen_rows=unseen)
+
+
 # ---------------------------------------------------------------- MLlib pipelines
 
 #: Features that may be missing and get a 0/1 flag of their own.

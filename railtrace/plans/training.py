@@ -297,6 +297,25 @@ SELECT 'Baseline Model' AS run_name, (SELECT n_train FROM overall) AS train_rows
             ELSE 1 - avg((y - p) * (y - p)) / var_pop(y) END AS r2
 FROM test_pred"""
 
+ROLLING_BACKTEST_SQL = f"""WITH {_PREP_CTE},
+dated AS (SELECT start_date AS day, code, seq, dow, hod, y, row_number() OVER () AS id FROM model_rows WHERE start_date IS NOT NULL),
+matched AS (
+    SELECT t.id, avg(h.y) AS m
+    FROM dated t JOIN dated h ON h.day < t.day AND (h.code, h.seq, h.dow, h.hod) = (t.code, t.seq, t.dow, t.hod)
+    GROUP BY t.id
+),
+days AS (SELECT DISTINCT day FROM dated),
+overall AS (SELECT t.day, count(*) AS n, avg(h.y) AS gm FROM days t JOIN dated h ON h.day < t.day GROUP BY t.day),
+scored AS (
+    SELECT d.day, o.n, d.y, m.m IS NULL AS unseen, coalesce(m.m, o.gm) AS p
+    FROM dated d JOIN overall o ON d.day = o.day LEFT JOIN matched m ON d.id = m.id
+)
+SELECT day AS start_date, n AS train_rows, count(*) AS test_rows, count(*) FILTER (unseen) AS unseen_rows,
+       avg(abs(y - p)) AS mae, sqrt(avg((y - p) * (y - p))) AS rmse,
+       CASE WHEN var_pop(y) = 0 THEN CASE WHEN max(abs(y - p)) = 0 THEN 1.0 ELSE 0.0 END
+            ELSE 1 - avg((y - p) * (y - p)) / var_pop(y) END AS r2
+FROM scored GROUP BY 1, 2"""
+
 PREDICTED_ARRIVAL_SQL = f"""WITH {MEAN_MODEL_CTE}
 SELECT start_date, trip_id, seq AS current_stop_sequence, {_q.ts('arr')} AS arrival_time, p AS predicted_travel_time,
        {_q.ts('arr + CAST(round(p) AS BIGINT)')} AS predicted_next_arrival, {_q.ts('next_arr')} AS next_arrival_time,

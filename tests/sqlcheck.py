@@ -58,3 +58,9 @@ def assert_same_rows(df, tables_dir: str, sql: str) -> int:
         f"{sum(extra.values())} unexpected, e.g. {list(extra)[:3]}"
     )
     return sum(actual.values())
+
+
+def assert_same_but_for_rounding(df, column: str, tables_dir: str, sql: str) -> int:
+    """As :func:`assert_same_rows`, with a ratio near zero compared to nine decimals instead of nine digits."""
+    sql = f"SELECT * REPLACE (round({column}, 9) + 0 AS {column}) FROM ({sql})"
+    return assert_same_rows(df.selectExpr(*[f"round({c}, 9) + 0 AS {c}" if c == column else c for c in df.columns]), tables_dir, sql)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from railtrace.jobs import profiles as jobs
 from railtrace.operators import profiles, quality
-from tests.sqlcheck import assert_same_rows, duckdb_rows
+from tests.sqlcheck import assert_same_but_for_rounding, assert_same_rows, duckdb_rows
 
 CASES = [
     (jobs.route_hour_delays, profiles.ROUTE_HOUR_DELAYS_SQL),
@@ -33,6 +34,13 @@ def test_matches_sql(spark, request, source, job, sql):
     assert_same_rows(job(spark, tables_dir), tables_dir, sql)
 
 
+@pytest.mark.parametrize("source", ["sf001", "odd"])
+def test_headway_regularity_matches_sql(spark, request, source):
+    tables_dir = request.getfixturevalue(source)
+    found = jobs.headway_regularity(spark, tables_dir)
+    assert_same_but_for_rounding(found, "headway_cv", tables_dir, profiles.HEADWAY_REGULARITY_SQL)
+
+
 @pytest.mark.parametrize("source", ["sf001", "odd"])
 def test_ingest_lag_percentiles_within_rank_error(spark, request, source):
     tables_dir = request.getfixturevalue(source)
@@ -94,3 +102,17 @@ def test_estimated_profile_is_close_to_exact(spark, sf001):
         e = rough[name]
         assert (e.rows, e.nulls, e.min_text, e.max_text) == (r.rows, r.nulls, r.min_text, r.max_text)
         assert abs(e.distinct - r.distinct) <= max(1, 0.05 * r.distinct)
+
+
+def test_headways_of_a_busy_station_span_hours_and_days_without_a_route(spark):
+    times = spark.createDataFrame([("t", 1, "A"), ("t", 2, "B")], "trip_id string, stop_sequence int, stop_id string")
+    rows = [("20260301", "t", None, 1, 1_772_323_200 + s) for s in (0, 200, 600, 600, 8000)]
+    visits = spark.createDataFrame(
+        rows, "start_date string, trip_id string, route_id string, current_stop_sequence int, at long"
+    ).withColumn("arrival_time", F.timestamp_seconds("at"))
+    day = profiles.station_headways(visits, times).collect()
+    assert [tuple(r)[2:] for r in day] == [(5, 4, 2000.0, 0, 7400)]
+    hours = {r.local_hour: r for r in profiles.headway_regularity(visits, times).collect()}
+    assert (hours[9].headways, hours[9].mean_headway_second, hours[9].towards) == (3, 200.0, "B")
+    assert hours[9].headway_cv == pytest.approx((2 / 3) ** 0.5)
+    assert (hours[11].headways, hours[11].mean_headway_second, hours[11].headway_cv) == (1, 7400.0, 0.0)

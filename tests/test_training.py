@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from railtrace.jobs import training as jobs
 from railtrace.plans import models, training
-from tests.sqlcheck import assert_same_rows, duckdb_rows
+from tests.sqlcheck import assert_same_but_for_rounding, assert_same_rows, duckdb_rows
 
 CASES = [
     (jobs.training_set, training.TRAINING_SET_SQL),
@@ -29,6 +29,13 @@ def test_matches_sql(spark, request, source, job, sql):
     assert_same_rows(job(spark, tables_dir), tables_dir, sql)
 
 
+@pytest.mark.parametrize("source", ["sf001", "odd"])
+def test_backtest_learns_from_earlier_dates_only(spark, request, source):
+    tables_dir = request.getfixturevalue(source)
+    found = jobs.rolling_backtest(spark, tables_dir)
+    assert assert_same_but_for_rounding(found, "r2", tables_dir, training.ROLLING_BACKTEST_SQL) > 1
+
+
 @pytest.mark.parametrize("source", ["sf001", "odd"])
 def test_approx_bounds_within_rank_error(spark, request, source):
     tables_dir = request.getfixturevalue(source)
