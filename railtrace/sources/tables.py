@@ -15,6 +15,8 @@ TIMETABLE = "stop_times"
 STATIONS = "stops"
 FEED_MESSAGES = "feed_messages"
 FEED_SNAPSHOTS = "feed_snapshots"
+LINE_POLLS = "line_polls"
+TIMETABLE_ARCHIVES = "timetable_archives"
 METRIC_SAMPLES = "metric_samples"
 PREDICTION_REQUESTS = "prediction_requests"
 
