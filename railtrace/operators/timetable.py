@@ -27,9 +27,10 @@ TIMETABLE_COLUMNS = [
 ]
 
 
-def typed_stop_times(stop_times: DataFrame) -> DataFrame:
-    """Integer sequence and clock offsets from 1970-01-01 00:00 UTC; rows kept as they are."""
+def typed_stop_times(stop_times: DataFrame, *carry: str) -> DataFrame:
+    """Integer sequence and clock offsets from 1970-01-01 00:00 UTC, after any carried columns; rows kept as they are."""
     return stop_times.select(
+        *carry,
         "trip_id",
         whole_number("stop_sequence").alias("stop_sequence"),
         seconds_to_timestamp(clock_seconds("arrival_time")).alias("scheduled_arrival_time"),

@@ -1,15 +1,14 @@
 """Landing timetable files from many ZIP archives.
 
-Archives are read with Spark's ``binaryFile`` source (one archive per row,
-spread over tasks); members are parsed by header inside tasks and come back
-as (archive, member, line, fields) rows. Columns are then picked by header
-name and kept as text, exactly as a header-only CSV read would.
+Archives come as rows with their bytes, spread over tasks. Members are parsed
+by header inside tasks; columns are then picked by header name and kept as
+text, exactly as a header-only CSV read would.
 """
 
 from __future__ import annotations
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railtrace.operators.timetable import TIMETABLE_COLUMNS
@@ -23,30 +22,30 @@ TIMETABLE_MEMBERS = {
     "stop_times.txt": ("stop_times", TIMETABLE_COLUMNS),
     "stops.txt": ("stops", STATION_COLUMNS),
 }
+#: Archives that could not be read completely, with the reason.
+FAILURES = "unreadable_archives"
 
 
-def archive_members(spark: SparkSession, archives: str, members: tuple[str, ...]) -> DataFrame:
-    """Rows of the wanted members of every archive matching ``archives`` (a path or glob)."""
-    files = spark.read.format("binaryFile").load(archives).select("path", "content")
-    return files.mapInPandas(
-        lambda it: archive_codec.member_rows(it, members),
-        "archive string, member string, line long, fields map<string,string>",
-    )
-
-
-def unpack_timetables(spark: SparkSession, archives: str, target: str) -> DataFrame:
+def unpack_timetables(archives: DataFrame, target: str) -> DataFrame:
     """Land each member of :data:`TIMETABLE_MEMBERS` as a Parquet table below ``target``.
 
-    Returns one row per landed table: archives it came from and its rows.
+    ``archives`` has ``archive_id`` and ``content``. Landed rows carry their
+    ``archive_id``; columns a file lacks are null. Returns one row per table,
+    :data:`FAILURES` among them: the archives it came from and its rows.
     """
-    rows = archive_members(spark, archives, tuple(TIMETABLE_MEMBERS)).checkpoint(eager=True)
-    summaries = []
-    for member, (table, columns) in TIMETABLE_MEMBERS.items():
-        part = rows.where(F.col("member") == member)
-        part.select(*[F.col("fields")[c].alias(c) for c in columns]).write.mode("overwrite").parquet(f"{target}/{table}")
-        summaries.append(
-            part.agg(F.count_distinct("archive").alias("archives"), F.count(F.lit(1)).alias("rows")).select(
-                F.lit(table).alias("table_name"), "archives", "rows"
-            )
+    rows = (
+        archives.select("archive_id", "content")
+        .mapInPandas(
+            lambda batches: archive_codec.member_rows(batches, tuple(TIMETABLE_MEMBERS)),
+            "archive_id long, member string, line long, fields map<string,string>, error string",
         )
-    return summaries[0].unionByName(summaries[1])
+        .checkpoint()
+    )
+    for member, (table, columns) in TIMETABLE_MEMBERS.items():
+        fields = [F.try_element_at("fields", F.lit(c)).alias(c) for c in columns]
+        rows.where(F.col("member") == member).select("archive_id", *fields).write.mode("overwrite").parquet(f"{target}/{table}")
+    rows.where("error IS NOT NULL").select("archive_id", "error").write.mode("overwrite").parquet(f"{target}/{FAILURES}")
+    tables = F.create_map(*[F.lit(x) for member, (table, _) in TIMETABLE_MEMBERS.items() for x in (member, table)])
+    return rows.groupBy(F.coalesce(F.try_element_at(tables, F.col("member")), F.lit(FAILURES)).alias("table_name")).agg(
+        F.count_distinct("archive_id").alias("archives"), F.count(F.lit(1)).alias("rows")
+    )
