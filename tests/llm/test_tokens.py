@@ -29,6 +29,7 @@ def library_ids(name: str, texts: list) -> list[list[int]]:
 def test_word_cache_is_exact(name, keeps_space, most_known):
     draw = random.Random(5)
     parts = ["a", "The", "it's", " ", "  ", "\n", "\t", " ", "|", ".", "7", "é", "\x1c", "́", "<|endoftext|>"]
+    parts += [",", "**", "²", "Ⅷ", "ſ", "İ", "Σ", "ǅ", "한", "ー"]
     texts = [t or "" for t in TEXTS] + ["".join(draw.choices(parts, k=12)) for _ in range(3000)]
     encoder = TextEncoder(tokenizer_spec(name), keeps_space, most_known)
     got = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)]
