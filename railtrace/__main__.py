@@ -14,10 +14,10 @@ import inspect
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railtrace.jobs import feed, features, monitoring, profiles, streams, training, visits
+from railtrace.jobs import archives, feed, features, line_feed, monitoring, profiles, streams, training, visits
 from railtrace.session import build_session, prepare
 
-JOB_MODULES = [visits, features, profiles, training, monitoring, feed, streams]
+JOB_MODULES = [visits, features, profiles, training, monitoring, feed, line_feed, archives, streams]
 
 
 def available_jobs() -> dict:

@@ -10,7 +10,7 @@ from railtrace.session import prepare, run_folder
 from railtrace.sources.tables import LINE_POLLS, PING_LOG, read_table
 
 
-def decoded_polls(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
+def _decoded_polls(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
     """Entities of all polls, decoded once; polls that fail to decode are stored as ``decode_failures``."""
     prepare(spark)
     folder = run_folder(spark, job)
@@ -21,15 +21,15 @@ def decoded_polls(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
 
 def service_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current entry of every service alert."""
-    return line_feed.service_alerts(decoded_polls(spark, tables_dir, "service_alerts"))
+    return line_feed.service_alerts(_decoded_polls(spark, tables_dir, "service_alerts"))
 
 
 def crowding_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How full trains are per route and local hour."""
-    return line_feed.crowding_profile(decoded_polls(spark, tables_dir, "crowding_profile"))
+    return line_feed.crowding_profile(_decoded_polls(spark, tables_dir, "crowding_profile"))
 
 
 def forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Error of the operator's arrival forecasts by route and lead time."""
-    entities = decoded_polls(spark, tables_dir, "forecast_accuracy")
+    entities = _decoded_polls(spark, tables_dir, "forecast_accuracy")
     return line_feed.forecast_accuracy(entities, stop_visits(read_table(spark, tables_dir, PING_LOG)))

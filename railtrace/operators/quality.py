@@ -114,13 +114,19 @@ def profile_table(df: DataFrame, exact_distinct: bool = True, rsd: float = 0.01)
     if not exact_distinct:
         return summary.select(*columns)
 
-    # Distinct values: one (column, value) pair per non-null value, as text
-    # for text columns and as a number (or epoch microseconds) otherwise.
+    # Distinct values: one (column, value) pair per non-null value, as a number
+    # for numbers and timestamps (epoch microseconds) and as text otherwise.
     pairs = F.array(
         *[
             F.struct(
                 F.lit(name).alias("column_name"),
-                (F.col(name) if kind == "text" else F.lit(None).cast("string")).alias("s"),
+                (
+                    F.lit(None).cast("string")
+                    if kind in ("timestamp", "numeric")
+                    else F.hex(name)
+                    if type_name == "binary"
+                    else F.col(name).cast("string")
+                ).alias("s"),
                 (
                     F.unix_micros(F.col(name)).cast("double")
                     if kind == "timestamp"
@@ -130,7 +136,7 @@ def profile_table(df: DataFrame, exact_distinct: bool = True, rsd: float = 0.01)
                 ).alias("n"),
                 F.col(name).isNull().alias("is_null"),
             )
-            for name, _, kind in fields
+            for name, type_name, kind in fields
         ]
     )
     distinct = (

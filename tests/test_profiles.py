@@ -91,6 +91,14 @@ def test_profile_table_against_column_queries(spark, request, source):
     assert got["processing_timestamp"].min_num == con.execute("SELECT min(epoch_us(processing_timestamp)) / 1e6 FROM t").fetchone()[0]
 
 
+def test_profile_counts_values_of_every_type(spark):
+    rows = spark.sql(
+        """SELECT * FROM VALUES (true, DATE'2026-03-01', X'FF'), (false, DATE'2026-03-02', X'FE'), (true, NULL, X'FF')
+           AS t(flag, day, raw)"""
+    )
+    assert {r.column_name: r.distinct for r in quality.profile_table(rows).collect()} == {"flag": 2, "day": 2, "raw": 2}
+
+
 def test_estimated_profile_is_close_to_exact(spark, sf001):
     from railtrace.operators.quality import profile_table
 
