@@ -432,18 +432,17 @@ def feed_silence(pings: DataFrame, gap_seconds: int = SILENCE_SECONDS) -> DataFr
     """Stretches longer than ``gap_seconds`` between consecutive reports of a vehicle on a service day.
 
     Reports are the distinct vehicle times (trimmed digits) per (service
-    date, vehicle); repeated pings count once. Neighbours come from windows
-    over (date, vehicle, day bucket) stitched at bucket edges, so a vehicle
-    reporting all day never lands in one task whole.
+    date, vehicle); repeated pings count once. A day has a bounded number of
+    distinct seconds, however many pings a vehicle sends.
     """
     reports = (
         pings.select("start_date", "vehicle_id", epoch_digits_to_timestamp("vehicle_timestamp_str").alias("report"))
         .where(F.col("start_date").isNotNull() & F.col("vehicle_id").isNotNull() & F.col("report").isNotNull())
         .distinct()
     )
-    rows = with_neighbours(reports, ["start_date", "vehicle_id"], "report")
+    following = F.lead("report").over(Window.partitionBy("start_date", "vehicle_id").orderBy("report"))
     gap = F.unix_seconds("_next_ts") - F.unix_seconds("report")
-    return rows.where(gap > gap_seconds).select(
+    return reports.withColumn("_next_ts", following).where(gap > gap_seconds).select(
         "start_date",
         "vehicle_id",
         F.col("report").alias("silent_from"),
@@ -451,6 +450,7 @@ def feed_silence(pings: DataFrame, gap_seconds: int = SILENCE_SECONDS) -> DataFr
         gap.alias("silence_second"),
     )
 
+
 # Equivalent statements of the profiles above, in DuckDB SQL, for tests.
 _ROUTES = "routes AS (SELECT start_date, trip_id, min(route_id) AS route_id FROM vehicle_positions GROUP BY ALL)"
 _STATIONS = "stations AS (SELECT trip_id, seq, min(stop_id) AS stop_id FROM times WHERE seq IS NOT NULL GROUP BY ALL)"
