@@ -1,19 +1,19 @@
 """Quality rules whose cutoffs come with a guarantee against losing good documents.
 
-A rule rejects a document when one of its signals passes a cutoff. Cutoffs are
-chosen per stratum (language by default) from documents labelled good or bad.
-Half of the labels, the holdout, only certifies: a cutoff is allowed when an
-exact binomial test shows that it rejects at most a stated share of the good
-documents there. The significance level is divided by the number of tests made
-(Bonferroni), and the share by the number of signals, so that with the stated
-confidence every stratum keeps its promise for all signals together. The other
-half of the labels then picks the allowed cutoff that helps most.
+A rule rejects a document when one of its signals passes that signal's cutoff.
+Each stratum (language by default) gets one rule, chosen from documents labelled
+good or bad. Half of the labels picks the cutoffs of all signals together. The
+other half, the holdout, only certifies: an exact binomial test has to show that
+the whole rule rejects at most a stated share of the good documents there. One
+test is made per stratum, and the significance level is divided by their number
+(Bonferroni), so that with the stated confidence every stratum keeps its promise.
 
 Everything is DataFrame and SQL functions.
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -32,7 +32,7 @@ SIGNALS = {
     "repeated_lines": "try_divide(n_dup_lines, n_lines)",
     "repeated_words": "try_divide(n_repeat_words, n_words)",
 }
-#: Cutoffs tested for every signal.
+#: Cutoffs that a rule can use for each signal.
 CUTOFFS = [0.01, 0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.7]
 
 
@@ -150,63 +150,62 @@ def certified_cutoffs(
     risk: float = 0.05,
     good_cost: float = 5.0,
 ) -> DataFrame:
-    """One row per stratum with a cutoff for each signal (null: none could be certified).
+    """The certified rule of each stratum: a cutoff for each signal, null where the rule does not use it.
 
     ``counted`` has ``doc_id``, the stratum and the counts; ``labels`` has
     ``doc_id`` and ``quality`` (1 good, 0 bad). Documents that the base rules
     reject are left out. With probability ``1 - risk`` no stratum loses more
-    than ``most_lost`` of its good documents. Among certified cutoffs the one
-    with the most bad documents rejected, less ``good_cost`` for each good one,
-    is taken; it must be above zero.
+    than ``most_lost`` of its good documents. The rule tested is the one with the
+    most bad documents rejected, less ``good_cost`` for each good one, among those
+    that would pass if the holdout lost the same share as the other half; the
+    difference must be above zero. Strata without a certified rule have no row.
     """
     known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality").dropDuplicates(["doc_id"])
-    rows = counted.where(~base_failed()).select(
-        "doc_id",
-        F.col(stratum).alias("stratum"),
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(name).alias("signal"), F.coalesce(F.expr(e), F.lit(0.0)).alias("value"))
-                    for name, e in SIGNALS.items()
-                ]
-            )
-        ).alias("s"),
-    )
     grid = F.array(*[F.lit(c) for c in CUTOFFS])
     # How many cutoffs a value passes says which of them reject the document, so
-    # documents can be counted by that number before cutoffs are listed.
-    passed = F.size(F.filter(grid, lambda c: F.col("s.value") > c)).alias("passed")
-    by_level = (
-        rows.join(known, "doc_id")
-        .select("stratum", "s.signal", passed, "quality", (F.xxhash64("doc_id") % 2 == 0).alias("holdout"))
-        .groupBy("stratum", "signal", "passed")
+    # documents can be counted by those numbers before rules are listed.
+    passed = [F.size(F.filter(grid, lambda c: F.expr(e) > c)).alias(name) for name, e in SIGNALS.items()]
+    tallies = ["good", "tuning_good", "tuning_bad"]
+    kept = (
+        counted.where(~base_failed())
+        .select("doc_id", F.col(stratum).alias("stratum"), *passed)
+        .join(known, "doc_id")
+        .withColumn("holdout", F.xxhash64("doc_id") % 2 == 0)
+        .groupBy("stratum", *SIGNALS)
         .agg(
             F.count_if(F.expr("holdout AND quality = 1")).alias("good"),
             F.count_if(F.expr("NOT holdout AND quality = 1")).alias("tuning_good"),
             F.count_if(F.expr("NOT holdout AND quality = 0")).alias("tuning_bad"),
         )
+        .checkpoint()
     )
-    sums = by_level.select("*", F.posexplode(grid).alias("rank", "cutoff")).groupBy(
-        "stratum", "signal", "cutoff"
-    )
-    hit = "passed > rank"
-    tests = sums.agg(
-        F.sum("good").alias("good"),
-        F.sum(F.expr(f"IF({hit}, good, 0)")).alias("lost"),
-        F.sum(F.expr(f"IF({hit}, tuning_bad - {good_cost} * tuning_good, 0)")).alias("benefit"),
+    totals = kept.groupBy(F.col("stratum").alias("of")).agg(*[F.sum(t).alias(f"all_{t}") for t in tallies])
+    # With fewer good labels not even a single test without losses could pass.
+    totals = totals.where(F.col("all_good") >= math.log(risk) / math.log(1 - most_lost)).checkpoint()
+    level = risk / max(1, totals.count())
+    # A rule is named by the rank of its cutoff for each signal; the last rank is
+    # no cutoff. It keeps the documents that pass no more than that many cutoffs.
+    for name in SIGNALS:
+        ranks = F.explode(F.sequence(F.col(name), F.lit(len(CUTOFFS))))
+        kept = kept.withColumn(name, ranks).groupBy("stratum", *SIGNALS).agg(*[F.sum(t).alias(t) for t in tallies])
+    rules = kept.join(totals, F.col("stratum").eqNullSafe(F.col("of"))).select(
+        "stratum",
+        F.struct(*SIGNALS).alias("rule"),
+        F.expr(" + ".join(SIGNALS)).alias("leniency"),
+        "all_good",
+        (F.col("all_good") - F.col("good")).alias("lost"),
+        F.expr("ceil(all_good * try_divide(all_tuning_good - tuning_good, all_tuning_good))").alias("expected"),
+        F.expr(f"all_tuning_bad - tuning_bad - {good_cost} * (all_tuning_good - tuning_good)").alias("benefit"),
     )
-    n_tests = tests.agg(F.count("*").alias("n_tests"))
-    chance = binomial_tail("lost", "good", most_lost / len(SIGNALS))
-    best = (
-        tests.crossJoin(F.broadcast(n_tests))  # one row
-        .where((F.expr(chance) <= risk / F.col("n_tests")) & (F.col("benefit") > 0))
+    chosen = (
+        rules.where((F.col("benefit") > 0) & (F.expr(binomial_tail("expected", "all_good", most_lost)) <= level))
         .groupBy("stratum")
-        .agg(*[
-            F.expr(f"max_by(cutoff, struct(benefit, cutoff)) FILTER (WHERE signal = '{name}')").alias(f"cut_{name}")
-            for name in SIGNALS
-        ])
+        .agg(F.max(F.struct("benefit", "leniency", "rule", "lost", "all_good")).alias("best"))
+        .select("stratum", "best.*")
+    )
+    return chosen.where(F.expr(binomial_tail("lost", "all_good", most_lost)) <= level).select(
+        "stratum", *[F.get(grid, F.col(f"rule.{name}")).alias(f"cut_{name}") for name in SIGNALS]
     )
-    return best
 
 
 def judge(counted: DataFrame, cutoffs: DataFrame, stratum: str = "stratum", most_strata: int = 10_000) -> DataFrame:

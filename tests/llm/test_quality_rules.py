@@ -60,6 +60,20 @@ def test_cutoffs_need_enough_labels(spark):
     assert judged.where("stratum = 'b' AND NOT kept").count() == 0
 
 
+def test_small_strata_get_a_rule_over_all_signals(spark):
+    """Four strata with about 300 good holdout labels each; bad documents fail by symbols or by repeated lines."""
+    rows = [
+        (i, "abcd"[i % 4], 100, 500, 200 if i % 40 < 4 else 0, 8 if 4 <= i % 40 < 8 else 0, 0, 10) for i in range(3000)
+    ]
+    counted = spark.createDataFrame(rows, "doc_id long, stratum string, " + ", ".join(
+        f"{c} long" for c in [*quality_rules.COUNTS, "n_lines"]))
+    labels = counted.selectExpr("doc_id", "IF(n_symbols + n_dup_lines > 0, 0, 1) AS quality")
+    cutoffs = quality_rules.certified_cutoffs(counted, labels)
+    assert sorted(r["stratum"] for r in cutoffs.collect()) == ["a", "b", "c", "d"]
+    judged = quality_rules.judge(counted, cutoffs).join(labels, "doc_id")
+    assert judged.where("kept <> (quality = 1)").isEmpty()
+
+
 def test_no_labels_means_base_rules_only(spark, odd_docs):
     counted = quality_rules.with_counts(odd_docs, "text", F.col("doc_id"), F.col("lang").alias("stratum"))
     none = spark.createDataFrame([], "doc_id long, quality int")
