@@ -39,11 +39,26 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
+    """One document of each group of near duplicates, the one with the smallest id.
+
+    An id can be repeated or null, so documents are told apart by id and text; a
+    document without an id is kept only where its group has no id at all.
+    """
     text_session(spark)
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=2)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    key = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", F.md5("text").alias("digest"))
+    keyed = docs.withColumn("_key", key)
+    groups = simhash.near_duplicates(keyed, shingle_words=3, max_bits=2, id_column="_key")
+    surplus = (
+        groups.groupBy("_key", (F.col("_key") == F.col("component_id")).alias("first"))
+        .agg(F.count("*").alias("times"))
+        .where("NOT first OR times > 1")
+        .checkpoint()
+    )
+    kept = keyed.join(surplus, "_key", "left_anti")
+    repeated = surplus.where("first")
+    if not repeated.isEmpty():  # rare, and it costs another pass over the texts
+        kept = kept.unionByName(keyed.join(repeated, "_key", "left_semi").dropDuplicates(["_key"]))
+    return kept.select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
