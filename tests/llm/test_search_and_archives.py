@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -100,3 +102,71 @@ def test_licenses(spark):
         "z.txt": (None, None),
     }
     assert licenses.file_licenses(table.limit(0)).isEmpty()
+
+
+def test_standard_wordings_as_real_files_wrap_them(spark):
+    gnu = """/* This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU {} as published by
+ * the Free Software Foundation, either version {} of the License, or
+ * (at your option) any later version.
+ *
+ * This program is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.
+ */
+
+int main() {{ return 0; }}
+"""
+    bsd = """Copyright (c) 2019, The Authors
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+{}
+""" + licenses._DISCLAIMER
+    names = """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+    mpl = """# This Source Code Form is subject to the terms of the Mozilla Public
+# License, v. 2.0. If a copy of the MPL was not distributed with this
+# file, You can obtain one at https://mozilla.org/MPL/2.0/.
+
+import os
+"""
+    isc = """Copyright (c) 2020 The Authors
+
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+"""
+    title = "                    GNU AFFERO GENERAL PUBLIC LICENSE\n                       Version 3, 19 November 2007\n\n Copyright"
+    files = [
+        ("gpl3.c", gnu.format("General Public License", 3), "GPL-3.0"),
+        ("gpl2.c", gnu.format("General Public License", 2), "GPL-2.0"),
+        ("agpl.c", gnu.format("Affero General Public License", 3), "AGPL-3.0"),
+        ("bsd3.txt", bsd.format(names), "BSD-3-Clause"),
+        ("bsd2.txt", bsd.format(""), "BSD-2-Clause"),
+        ("mpl.py", mpl, "MPL-2.0"),
+        ("isc.txt", isc, "ISC"),
+        ("mit.txt", "MIT License\nCopyright (c) 2021 The Authors\n", "MIT"),
+        ("tag.c", "/* SPDX-License-Identifier: MIT */\nint x;", "MIT"),
+        ("other.c", "// SPDX-License-Identifier: Zlib\nint x;", "Zlib"),
+        ("later.c", "// SPDX-License-Identifier: GPL-2.0-or-later OR MIT\nint x;", "GPL-2.0 OR MIT"),
+        ("x/COPYING", title, "AGPL-3.0"),
+        ("x/y/code.c", "int x;", "AGPL-3.0"),
+        ("none.txt", "You need permission to enter.\nThe licensee of a pub gave no warranty.", None),
+    ]
+    table = spark.createDataFrame([f[:2] for f in files], "path string, text string")
+    found = {r["path"]: r["license"] for r in licenses.file_licenses(table).collect()}
+    assert found == {path: license for path, _, license in files}
+    word = licenses.NOTICE_WORD.removeprefix("(?i)")
+    assert all(re.search(word, text, re.IGNORECASE) for _, text in licenses.NOTICES)
