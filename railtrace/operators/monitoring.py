@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railtrace.functions import sql_fragments as _q
@@ -104,6 +104,39 @@ def metric_hourly_rollup(samples: DataFrame) -> DataFrame:
     )
 
 
+def archive_list(records: DataFrame, block: int = 1_000_000) -> DataFrame:
+    """What a topic archive holds per (topic, partition, UTC day), and the offsets lost before those records.
+
+    An offset is lost if it lies between a record and the next lower one of its
+    partition, on whatever day that was. Neighbours are sought within blocks of
+    offsets; only the highest offset of each block is compared across blocks.
+    """
+    keys = ["topic", "msg_partition"]
+    rows = records.select(
+        *keys,
+        F.to_date("msg_timestamp").alias("day"),
+        "msg_offset",
+        F.coalesce(F.octet_length("value"), F.lit(0)).cast("long").alias("size"),
+        F.floor(F.col("msg_offset") / block).alias("block"),
+    )
+    ends = rows.groupBy(*keys, "block").agg(F.max("msg_offset").alias("end"))
+    ends = ends.select(*keys, "block", F.lag("end").over(Window.partitionBy(*keys).orderBy("block")).alias("end_before"))
+    before = F.lag("msg_offset").over(Window.partitionBy(*keys, "block").orderBy("msg_offset"))
+    lost = F.col("msg_offset") - F.coalesce("before", "end_before", F.col("msg_offset") - 1) - 1
+    return (
+        rows.withColumn("before", before)
+        .join(ends, [*keys, "block"])
+        .groupBy(*keys, "day")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.sum("size").alias("bytes"),
+            F.min("msg_offset").alias("first_offset"),
+            F.max("msg_offset").alias("last_offset"),
+            F.sum(lost).alias("lost_offsets"),
+        )
+    )
+
+
 def scrape_gaps(samples: DataFrame, step_seconds: int = SCRAPE_SECONDS) -> DataFrame:
     """Consecutive samples more than one scrape apart, with the scrapes missed."""
     keys = ["metric", "instance"]
@@ -218,3 +251,13 @@ st AS (
 )
 SELECT instance, started_at, started_at + INTERVAL 300 SECOND AS fired_at, last_low_at, resolved_at, samples
 FROM st WHERE epoch_us(last_low_at) - epoch_us(started_at) >= 300000000"""
+
+ARCHIVE_TOPIC_SQL = f"""WITH m AS (
+    SELECT *, msg_offset - lag(msg_offset, 1, msg_offset - 1) OVER (PARTITION BY topic, msg_partition ORDER BY msg_offset) - 1
+           AS lost
+    FROM feed_messages
+)
+SELECT topic, msg_partition, CAST({_q.utc('msg_timestamp')} AS DATE) AS day, count(*) AS records,
+       sum(coalesce(octet_length(value), 0)) AS bytes, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset,
+       sum(lost) AS lost_offsets
+FROM m GROUP BY ALL"""
