@@ -5,18 +5,24 @@ metrics table and saves the winning search model, its feature list and the
 trip dictionary below the shared storage root, in a folder named after the
 source tables. Jobs that need "the model the training job saved" load it
 from there and run the training job only when no complete save exists yet.
+
+Models are never replaced in place. Every run saves its own, and a pointer, a
+one-row versioned table, moves to them at the end. :func:`promote_model` moves
+the pointer of the served model only if the new model is better.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from railtrace.functions.storage import path_exists
 from railtrace.jobs.visits import eta_frame
 from railtrace.operators.visits import VISIT_KEY
 from railtrace.plans import models, training
+from railtrace.plans.versions import VersionedTable
 from railtrace.session import home_folder, prepare, storage_root
 from railtrace.sources.tables import PING_LOG, PREDICTION_REQUESTS, TIMETABLE, read_table, table_path
 
@@ -30,7 +36,6 @@ METRICS_SCHEMA = T.StructType(
         T.StructField("r2", T.DoubleType()),
     ]
 )
-COMPLETE_MARKER = "_TRAINING_COMPLETE"
 
 
 def model_home(spark: SparkSession, tables_dir: str) -> str:
@@ -208,8 +213,19 @@ def train_dwell_regressor(spark: SparkSession, tables_dir: str) -> DataFrame:
     return base.unionByName(boosted)
 
 
-def _complete(spark: SparkSession, home: str) -> bool:
-    return path_exists(spark, f"{home}/{COMPLETE_MARKER}")
+def _point_to(spark: SparkSession, pointer: str, folder: str) -> None:
+    VersionedTable(spark, pointer).write(spark.createDataFrame([(folder,)], "folder string").coalesce(1))
+
+
+def _pointed(spark: SparkSession, pointer: str) -> str | None:
+    """The folder that ``pointer`` names, None before the first."""
+    row = VersionedTable(spark, pointer).read("folder string").first()
+    return row and row["folder"]
+
+
+def trained_folder(spark: SparkSession, tables_dir: str) -> str | None:
+    """The models of the latest complete training run, if there is one."""
+    return _pointed(spark, f"{model_home(spark, tables_dir)}/latest")
 
 
 def run_training(spark: SparkSession, tables_dir: str, parallelism: int | None = None) -> DataFrame:
@@ -219,21 +235,22 @@ def run_training(spark: SparkSession, tables_dir: str, parallelism: int | None =
     """
     prepare(spark)
     home = model_home(spark, tables_dir)
+    folder = f"{home}/runs/{uuid.uuid4().hex[:12]}"
     prep = prepared_training(spark, tables_dir)
     train, test = (rows.persist() for rows in split_rows(prep))
 
     means = models.fit_mean_model(train)
     baseline = models.regression_metrics(means.predict(test)).first().asDict()
-    models.save_mean_model(means, prep.dictionary, f"{home}/baseline")
+    models.save_mean_model(means, prep.dictionary, f"{folder}/baseline")
 
     searched = models.fit_grid(models.grid(), train, test, parallelism)
     # The default settings are one of the grid's points.
     default_point, default_model, default_metrics = next(
         r for r in searched if (r[0].depth, r[0].rate) == (models.DEFAULT_DEPTH, models.DEFAULT_RATE)
     )
-    models.save_model(default_model, prep.dictionary, f"{home}/default")
+    models.save_model(default_model, prep.dictionary, f"{folder}/default")
     best_point, best_model, best_metrics = models.best_of(searched)
-    models.save_model(best_model, prep.dictionary, f"{home}/best")
+    models.save_model(best_model, prep.dictionary, f"{folder}/best")
 
     def row(name, index, params, m):
         return (name, index, params, float(m["mae"]), float(m["rmse"]), float(m["r2"]))
@@ -244,18 +261,69 @@ def run_training(spark: SparkSession, tables_dir: str, parallelism: int | None =
     rows.append(row("Best Model from Search", None, best_point.params(), best_metrics))
     runs = spark.createDataFrame(rows, METRICS_SCHEMA)
     _record(spark, home, runs)
-    spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(f"{home}/{COMPLETE_MARKER}")
+    _point_to(spark, f"{home}/latest", folder)
     train.unpersist()
     test.unpersist()
     return runs
 
 
+def promote_model(
+    spark: SparkSession,
+    tables_dir: str,
+    served_before: str = "20260309",
+    candidate_before: str = "20260313",
+    test_from: str = "20260313",
+    trees: int = models.DEFAULT_TREES,
+) -> DataFrame:
+    """Put a model trained on newer history into production if it beats the served one on the latest days.
+
+    The served model knows the service dates before ``served_before``, the
+    candidate those before ``candidate_before``; both are measured on the dates
+    from ``test_from`` on. The candidate takes over only with a strictly lower
+    RMSE, and only after it is saved with its features and trip dictionary. Until
+    then, or if its training fails, :func:`score_production` uses the served one.
+    """
+    prepare(spark)
+    home = home_folder(spark, tables_dir, "models/production")
+    point = models.GridPoint(0, models.DEFAULT_DEPTH, models.DEFAULT_RATE, trees)
+    prep = prepared_training(spark, tables_dir)
+    rows = prep.rows.withColumn("_day", F.coalesce("start_date", F.lit(""))).persist()
+    test = rows.where(F.col("_day") >= test_from)
+    results = []
+    for role, before in (("served", served_before), ("candidate", candidate_before)):
+        train = rows.where(F.col("_day") < before)
+        _, model, metrics = models.fit_grid([point], train, test)[0]
+        folder = f"{home}/{role}-{uuid.uuid4().hex[:12]}"
+        models.save_model(model, prep.dictionary, folder)
+        if role == "served" or metrics["rmse"] < results[0][4]:
+            _point_to(spark, f"{home}/served", folder)
+        results.append((role, train.count(), metrics["test_rows"], metrics["mae"], metrics["rmse"], metrics["r2"]))
+        params = point.params() | {"role": role, "trained_before": before}
+        run = (f"Promotion {role}", None, params, metrics["mae"], metrics["rmse"], metrics["r2"])
+        _record(spark, model_home(spark, tables_dir), spark.createDataFrame([run], METRICS_SCHEMA))
+    _release(rows)
+    better = results[1][4] < results[0][4]
+    return spark.createDataFrame(
+        [(*result, (result[0] == "candidate") == better) for result in results],
+        "role string, train_rows long, test_rows long, mae double, rmse double, r2 double, in_production boolean",
+    )
+
+
+def score_production(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate requests and predict with the model in production."""
+    prepare(spark)
+    folder = _pointed(spark, f"{home_folder(spark, tables_dir, 'models/production')}/served")
+    if folder is None:
+        raise ValueError("no model is in production: run promote_model first")
+    model, dictionary, _ = models.load_model(spark, folder)
+    return models.score_requests_with_model(read_table(spark, tables_dir, PREDICTION_REQUESTS), model, dictionary)
+
+
 def _trained(spark: SparkSession, tables_dir: str) -> str:
-    """The model folder for ``tables_dir``, training first if nothing complete is saved."""
-    home = model_home(spark, tables_dir)
-    if not _complete(spark, home):
+    """The latest complete training run's models, training first if there are none."""
+    if trained_folder(spark, tables_dir) is None:
         run_training(spark, tables_dir)
-    return home
+    return trained_folder(spark, tables_dir)
 
 
 def train_and_select(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -264,12 +332,12 @@ def train_and_select(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_training(spark, tables_dir)
 
 
-def train_boosted(spark: SparkSession, tables_dir: str) -> DataFrame:
+def train_boosted(spark: SparkSession, tables_dir: str, trees: int = models.DEFAULT_TREES) -> DataFrame:
     """Default boosted trees (100 trees, depth 5, rate 0.1): saved with its features; test error."""
     prepare(spark)
     train, test = kept_rows(spark, tables_dir)
     model, metrics = _fit_and_measure(
-        "Boosted Model", models.boosted_trees(), train, test
+        "Boosted Model", models.boosted_trees(trees=trees), train, test
     )
     home = model_home(spark, tables_dir)
     models.save_model(model, None, f"{home}/boosted")
@@ -277,11 +345,11 @@ def train_boosted(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics
 
 
-def grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+def grid_search(spark: SparkSession, tables_dir: str, trees: int = models.DEFAULT_TREES) -> DataFrame:
     """Nine boosted-tree fits over depth and rate, the best one marked."""
     prepare(spark)
     train, test = kept_rows(spark, tables_dir)
-    results = models.fit_grid(models.grid(), train, test)
+    results = models.fit_grid(models.grid(trees=trees), train, test)
     _release(train, test)
     best = models.best_of(results)[0].index
     rows = [
@@ -297,8 +365,7 @@ def grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate requests and predict with the saved best search model."""
     prepare(spark)
-    home = _trained(spark, tables_dir)
-    model, dictionary, _ = models.load_model(spark, f"{home}/best")
+    model, dictionary, _ = models.load_model(spark, f"{_trained(spark, tables_dir)}/best")
     requests = read_table(spark, tables_dir, PREDICTION_REQUESTS)
     return models.score_requests_with_model(requests, model, dictionary)
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from railtrace.operators import eta as eta_ops
 from railtrace.operators import timetable as timetable_ops
 from railtrace.operators import visits as visit_ops
 from railtrace.plans import layers
-from railtrace.session import home_folder, prepare
+from railtrace.session import home_folder, prepare, run_folder
 from railtrace.sources.tables import PING_LOG, STATIONS, TIMETABLE, read_table
 
 
@@ -69,6 +71,22 @@ def refresh_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def refresh_changed_days(
+    spark: SparkSession, tables_dir: str, as_of: dt.datetime = dt.datetime(2026, 3, 15, tzinfo=dt.timezone.utc)
+) -> DataFrame:
+    """Build the visit and ETA tables as of ``as_of``, then rebuild the dates that later pings touch.
+
+    Both tables can be queried as ``rail.stop_visits`` and ``rail.eta_features``.
+    """
+    prepare(spark)
+    pings, stop_times = read_table(spark, tables_dir, PING_LOG), read_table(spark, tables_dir, TIMETABLE)
+    home = run_folder(spark, "refresh_changed_days")
+    layers.refresh_changed_days(pings, stop_times, home, until=as_of)
+    days = layers.refresh_changed_days(pings, stop_times, home)
+    layers.name_tables(spark, home)
+    return days
+
+
 def refresh_recent_eta(spark: SparkSession, tables_dir: str, target: str, since: str) -> DataFrame:
     """Rebuild the date-partitioned ETA table at ``target`` for service dates from ``since`` on."""
     prepare(spark)

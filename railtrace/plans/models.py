@@ -179,8 +179,10 @@ class GridPoint:
         return {"n_estimators": str(self.trees), "max_depth": str(self.depth), "learning_rate": str(self.rate)}
 
 
-def grid(depths: Sequence[int] = GRID_DEPTHS, rates: Sequence[float] = GRID_RATES) -> list[GridPoint]:
-    return [GridPoint(i * len(rates) + j, d, r) for i, d in enumerate(depths) for j, r in enumerate(rates)]
+def grid(
+    depths: Sequence[int] = GRID_DEPTHS, rates: Sequence[float] = GRID_RATES, trees: int = DEFAULT_TREES
+) -> list[GridPoint]:
+    return [GridPoint(i * len(rates) + j, d, r, trees) for i, d in enumerate(depths) for j, r in enumerate(rates)]
 
 
 def fit_grid(

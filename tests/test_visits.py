@@ -7,6 +7,7 @@ import pytest
 from railtrace.jobs import visits as jobs
 from railtrace.operators import eta, timetable, visits
 from railtrace.plans import layers
+from railtrace.plans.versions import VersionedTable
 from tests.sqlcheck import assert_same_rows
 
 CASES = [
@@ -37,7 +38,7 @@ def test_refresh_twice_gives_identical_layers(spark, sf001):
     counts_b = {r.table_name: r.row_count for r in refresh_layers(spark, *sources, b).collect()}
     assert counts_a == counts_b and list(counts_a) == LAYER_ORDER
     for name in LAYER_ORDER:
-        x, y = spark.read.parquet(f"{a}/{name}"), spark.read.parquet(f"{b}/{name}")
+        x, y = (VersionedTable(spark, f"{home}/{name}").read() for home in (a, b))
         assert x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0
 
 
@@ -73,7 +74,7 @@ def test_failed_layer_leaves_earlier_layers_readable(spark, sf001):
     with pytest.raises(Exception):
         refresh_layers(spark, pings, broken_times, stops, target)
     for name in ["bronze_vehicle_positions", "bronze_stop_times", "bronze_stops", "silver_vehicle_positions"]:
-        assert spark.read.parquet(f"{target}/{name}").count() > 0
+        assert VersionedTable(spark, f"{target}/{name}").read().count() > 0
 
 
 def test_recent_service_dates_refresh_matches_a_full_build(spark, sf001):
