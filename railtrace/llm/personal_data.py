@@ -1,16 +1,18 @@
 """Personal data in texts: exact patterns, plus a learned character tagger.
 
 Patterns with their checks (octets, check digits, digit counts) give the base
-spans. A bidirectional LSTM with CRF transitions, trained on such spans and on
-look-alikes around them, adds what the patterns miss, for example a number
-written without its country prefix. Every kind of personal data here holds a
-digit or an ``@``, so only the surroundings of those are tagged, wherever they
-are in a text. They are cut into overlapping windows; the windows' emissions are
+spans. A bidirectional LSTM with CRF transitions adds what the patterns can't
+match: phone numbers without their country prefix and addresses with letters
+outside ASCII. It learns from the same spans rewritten that way, in their own
+surroundings, and from the other numbers of the texts. Every kind of personal
+data here holds a digit or an ``@``, so only the surroundings of those are
+tagged, wherever they are in a text. They are cut into overlapping windows; the windows' emissions are
 averaged and each stretch is decoded as one sequence.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterator
 
@@ -29,6 +31,9 @@ Span = tuple[str, int, int]
 
 _HINT = re.compile(r"[0-9@]")
 _HINTS = re.compile(r"[0-9@]+")
+_WORD_END = re.compile(r"\S+\Z")
+_WORD_START = re.compile(r"\S*")
+_ACCENTS = dict(zip("aeioucnAEOU", "äéíöüçñÄÉÖÜ"))
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]*$")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
@@ -52,7 +57,7 @@ def is_valid(kind: str, text: str) -> bool:
         return bool(re.fullmatch(r"[^\s@]+@[^\s@.]+(\.[^\s@.]+)+", text))
     if kind == "ip":
         parts = text.split(".")
-        return len(parts) == 4 and all(re.fullmatch("[0-9]+", p) and len(p.lstrip("0")) < 4 and int(p) < 256 for p in parts)
+        return len(parts) == 4 and all(re.fullmatch("0*([0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])", p) for p in parts)
     digits = _digits(text)
     return 9 <= len(digits) <= 15 if kind == "phone" else 13 <= len(digits) <= 19 and luhn(digits)
 
@@ -97,35 +102,81 @@ def symbols(text: str) -> np.ndarray:
     return np.where(codes < 128, _TABLE[np.minimum(codes, 127)], 2)
 
 
-def stretches(text: str, margin: int = 24) -> list[tuple[int, int]]:
-    """Merged surroundings of every digit and ``@``."""
+def stretches(text: str, margin: int = 24, longest_word: int = 100) -> list[tuple[int, int]]:
+    """Merged surroundings of every digit and ``@``, widened to white space up to ``longest_word`` characters away."""
     out: list[list[int]] = []
     for hit in _HINTS.finditer(text):
-        start, end = max(0, hit.start() - margin), min(len(text), hit.end() + margin)
+        before = _WORD_END.search(text, max(0, hit.start() - longest_word), hit.start())
+        after = _WORD_START.match(text, hit.end(), hit.end() + longest_word)
+        start = max(0, (before.start() if before else hit.start()) - margin)
+        end = min(len(text), after.end() + margin)
         if out and start <= out[-1][1]:
-            out[-1][1] = end
+            out[-1][1] = max(end, out[-1][1])
         else:
             out.append([start, end])
     return [(a, b) for a, b in out]
 
 
-def train(texts: list[str], most_windows: int = 3000, steps: int = 500) -> CharacterTagger | None:
-    """Learn from the base spans in ``texts``; None if they hold no span."""
-    x, y, positive = [], [], 0
+def _regrouped(digits: str, draw: random.Random) -> str:
+    """Digits in groups of two to five, as in ``030 1234 5678``."""
+    parts, mark = [], draw.choice("  -")
+    while digits:
+        size = draw.randint(2, 5)
+        size = len(digits) if len(digits) - size < 2 else size
+        parts.append(digits[:size])
+        digits = digits[size:]
+    return mark.join(parts)
+
+
+def unmatched(text: str, spans: list[Span], draw: random.Random) -> tuple[str, list[Span]]:
+    """The text with its phone numbers and addresses rewritten so that the patterns miss them, and the moved spans."""
+    out, found, last = [], [], 0
+    for kind, start, end in sorted(spans, key=lambda s: s[1]):
+        if start < last:
+            continue
+        span = text[start:end]
+        if kind == "phone":
+            national = re.sub(r"^\+[0-9]{1,3}[ .-]*", "", span)
+            span = national if draw.random() < 0.3 else _regrouped("0" + _digits(national), draw)
+        elif kind == "email":
+            if draw.random() < 0.5:
+                span = re.sub(r"[.+_-]?[0-9]+(?=[@.])", "", span)
+            letters = [n for n, c in enumerate(span) if c in _ACCENTS]
+            for n in draw.sample(letters, min(len(letters), draw.randint(1, 3))):
+                span = span[:n] + _ACCENTS[span[n]] + span[n + 1 :]
+        out += [text[last:start], span]
+        at = sum(map(len, out))
+        found.append((kind, at - len(span), at))
+        last = end
+    return "".join(out) + text[last:], found
+
+
+def train(texts: list[str], most_windows: int = 6000, steps: int = 500) -> CharacterTagger | None:
+    """Learn from the base spans in ``texts``, as they are and rewritten; None if they hold no span.
+
+    At most ``most_windows`` windows are used, drawn at random from all texts;
+    half of the places are kept for windows with a span.
+    """
+    draw = random.Random(7)
+    windows: dict[bool, list] = {True: [], False: []}
     for text in texts:
-        tags = np.zeros(len(text), int)
-        for kind, start, end in pattern_spans(text):
-            tags[start:end] = KINDS.index(kind) + 1
-        numbers = symbols(text)
-        for start, end in stretches(text):
-            at = max(0, min((start + end - WINDOW) // 2, len(text) - WINDOW))
-            if len(text) >= WINDOW and len(x) < most_windows:
-                x.append(numbers[at : at + WINDOW])
-                y.append(tags[at : at + WINDOW])
-                positive += bool(y[-1].any())
-    if not positive:
+        spans = pattern_spans(text)
+        versions = [(text, spans)] + [unmatched(text, spans, draw) for _ in range(2 * bool(spans))]
+        for version, labelled in versions:
+            tags = np.zeros(len(version), int)
+            for kind, start, end in labelled:
+                tags[start:end] = KINDS.index(kind) + 1
+            numbers = symbols(version)
+            for start, end in stretches(version):
+                at = max(0, min((start + end - WINDOW) // 2 + draw.randint(-12, 12), len(version) - WINDOW))
+                if len(version) >= WINDOW:
+                    part = tags[at : at + WINDOW]
+                    windows[bool(part.any())].append((numbers[at : at + WINDOW], part))
+    if not windows[True]:
         return None
-    return CharacterTagger(_SYMBOLS, len(KINDS) + 1).fit(np.array(x), np.array(y), steps)
+    chosen = [w for found in windows.values() for w in draw.sample(found, min(len(found), most_windows // 2))]
+    x, y = map(np.array, zip(*chosen))
+    return CharacterTagger(_SYMBOLS, len(KINDS) + 1).fit(x, y, steps)
 
 
 def _emissions(model: CharacterTagger, parts: list[np.ndarray]) -> list[np.ndarray]:
@@ -170,23 +221,33 @@ def learned_spans(model: CharacterTagger, texts: list[str], sure: float = 0.9) -
             for start, end in zip(edges, edges[1:]):
                 kind = int(row[start])
                 if kind and chances[start:end, kind].mean() >= sure:
+                    if KINDS[kind - 1] == "email":  # an address is a whole word, however little of it was sure
+                        before = _WORD_END.search(texts[n], max(a, a + start - 100), a + start)
+                        start = before.start() - a if before else start
+                        end = _WORD_START.match(texts[n], a + end, min(b, a + end + 100)).end() - a
                     text = texts[n][a + start : a + end]
-                    left = len(text) - len(text.lstrip(" ,:;("))
-                    right = len(text.rstrip(" ,:;.("))
+                    around = " ,:;.\"'<>" + "(" * (")" not in text)
+                    left = len(text) - len(text.lstrip(around))
+                    right = len(text.rstrip(around + "("))
                     if is_valid(KINDS[kind - 1], text[left:right]):
                         out[n].append((KINDS[kind - 1], int(a + start + left), int(a + start + right)))
     return out
 
 
+def _beyond(span: Span, inner: Span) -> bool:
+    """Whether ``span`` holds all of ``inner`` and more, as an address of which a pattern matched the end."""
+    return span[0] == inner[0] and span[1] <= inner[1] and inner[2] <= span[2] and span != inner
+
+
 def find_spans(model: CharacterTagger | None, texts: list[str]) -> tuple[list[list[Span]], list[list[Span]]]:
-    """Base spans and, beside them, learned spans that touch no base span."""
+    """Base spans, and learned spans that lie beside them or reach further than one of them."""
     base = [pattern_spans(text) for text in texts]
     if model is None:
         return base, [[] for _ in texts]
     hinted = [n for n, text in enumerate(texts) if _HINT.search(text)]
     added: list[list[Span]] = [[] for _ in texts]
     for n, spans in zip(hinted, learned_spans(model, [texts[n] for n in hinted])):
-        added[n] = [s for s in spans if all(s[2] <= b[1] or b[2] <= s[1] for b in base[n])]
+        added[n] = [s for s in spans if all(s[2] <= b[1] or b[2] <= s[1] or _beyond(s, b) for b in base[n])]
     return base, added
 
 
@@ -227,7 +288,11 @@ def scan(model: CharacterTagger | None, text: Column) -> Column:
 
 
 def fit(docs: DataFrame, most_docs: int = 2000, longest: int = 20_000) -> CharacterTagger | None:
-    """Train on at most ``most_docs`` documents of up to ``longest`` characters that hold a digit or ``@``."""
+    """Train on at most ``most_docs`` documents of up to ``longest`` characters that hold a digit or ``@``.
+
+    A hash of the id chooses them. :func:`train` draws a bounded number of
+    windows from all of them.
+    """
     hinted = docs.where(F.col("text").rlike("[0-9@]") & (F.length("text") <= longest))
     ids = hinted.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_docs)
     rows = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left_semi").collect()

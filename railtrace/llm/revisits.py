@@ -16,8 +16,8 @@ from railtrace.session import storage_root
 #: Stored headers that a "not modified" answer replaces, in lower case.
 UPDATED_HEADERS = ["age", "cache-control", "content-location", "date", "etag", "expires", "last-modified", "vary"]
 
-#: Query parameters that mark where a visitor came from, not which page is meant.
-TRACKING = "utm_[a-z]+|fbclid|gclid|ref"
+#: Query parameters that always mark where a visitor came from, never which page is meant.
+TRACKING = "utm_[a-z]+|fbclid|gclid"
 
 
 def canonical_url(url: Column) -> Column:

@@ -1,12 +1,16 @@
 """Near-duplicate documents by SimHash fingerprints and multi-index hashing.
 
-Two fingerprints within two bits of each other always have a neighbour in
-common: a value one bit away from (or equal to) both. So every fingerprint is
-cut into segments, and in each segment the small Hamming ball of one changed bit
-is enumerated while the other segments stay. Fingerprints that meet at one such
-value are linked after their complete distance has been checked. At most 65
-fingerprints can meet there, so no bucket grows with the data, however many
-copies a text has, and no list of all pairs is made.
+Every fingerprint is cut into segments and entered into one table per segment,
+under the segment's value. Fingerprints that differ in two bits differ in one bit
+at most in one of two segments. So each looks up the small Hamming ball around
+each of its own segments, fetches the fingerprints found there and checks their
+complete distances.
+
+Segments of a large family of near copies are often equal. Where more than a few
+fingerprints share an entry, all bits decide where to meet: every fingerprint
+that would look there goes to all values one bit away from itself. Two within two
+bits of each other have such a value in common, and at most 65 can meet at one,
+so no entry grows with the data and no list of all pairs is made.
 """
 
 from __future__ import annotations
@@ -58,33 +62,62 @@ def fingerprints(text: Column, shingle_words: int) -> Column:
     return run(text)
 
 
-def fingerprint_links(prints: DataFrame, max_bits: int = 2, segments: int = 4) -> DataFrame:
+def _ball(value: Column, bits: range, radius: int) -> Column:
+    """``value`` and, with radius 1, all values that differ from it in one of ``bits``."""
+    flips = [value.bitwiseXOR(F.lit(1 << bit if bit < 63 else -(1 << 63))) for bit in bits] if radius else []
+    return F.array(value, *flips)
+
+
+def _whole_links(prints: DataFrame) -> DataFrame:
+    """Links that connect all fingerprints within two bits, by meeting at values one bit away.
+
+    Those that meet are linked in a chain, so pairs may be connected through a third one.
+    """
+    probes = prints.select("fingerprint", F.explode(_ball(F.col("fingerprint"), range(BITS), 1)).alias("meeting"))
+    before = F.lag("fingerprint").over(Window.partitionBy("meeting").orderBy("fingerprint"))
+    return probes.select(before.alias("a"), F.col("fingerprint").alias("b")).where("a IS NOT NULL")
+
+
+def fingerprint_links(prints: DataFrame, max_bits: int = 2, segments: int = 2, crowd: int = 20) -> DataFrame:
     """Links (``a``, ``b``) that connect every two distinct values of ``fingerprint`` within ``max_bits``.
 
-    Values that meet are linked in a chain, so pairs may be connected through a
-    third value within the distance. ``max_bits`` is 1 or 2.
+    ``max_bits`` is 1 or 2. With more ``segments`` fewer values are looked up and
+    more is fetched for each. Entries of more than ``crowd`` fingerprints are
+    resolved by all bits.
     """
-    if max_bits not in (1, 2):
-        raise ValueError("max_bits must be 1 or 2: larger balls would no longer be small")
-    width = BITS // segments
+    if max_bits not in (1, 2) or not 2 <= segments <= 16:
+        raise ValueError("max_bits must be 1 or 2, and segments 2 to 16: larger balls would no longer be small")
     own = F.col("fingerprint")
-    ball = F.array(
-        own,
-        *[
-            own.bitwiseXOR(F.shiftleft(F.lit(1).cast("long"), segment * width + bit))
-            for segment in range(segments)
-            for bit in range(width)
-        ],
+    cuts = [BITS * n // segments for n in range(segments + 1)]
+    entries, looked_up = [], []
+    for number, (low, high) in enumerate(zip(cuts, cuts[1:])):
+        # The other segments' bits are free, so they can hold the segment's number.
+        mask = (1 << (high - low)) - 1
+        value = F.shiftrightunsigned(own, low).bitwiseAND(F.lit(mask)).bitwiseOR(F.lit(number << (high - low)))
+        entries.append(value)
+        looked_up.append(_ball(value, range(high - low), max_bits // segments))
+    table = prints.select(own.alias("b"), F.explode(F.array(*entries)).alias("entry"))
+    sizes = table.groupBy("entry").agg(F.count("*").alias("size"), F.min("b").alias("b"))
+    alone = sizes.where("size = 1").select("entry", "b")
+    crowded = sizes.where(F.col("size") > crowd).select("entry", F.lit(None).cast("long").alias("b"))
+    shared = table.join(sizes.where(F.col("size").between(2, crowd)).select("entry"), "entry")
+    fetched = (
+        prints.select(own.alias("a"), F.explode(F.flatten(F.array(*looked_up))).alias("entry"))
+        .join(alone.unionByName(crowded).unionByName(shared), "entry")
+        .where("b IS NULL OR a < b")
+        .where(F.col("b").isNull() | (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))
+        .select("a", "b")
+        .distinct()
+        .checkpoint()
     )
-    probes = prints.select("fingerprint", F.explode(ball).alias("meeting"))
-    if max_bits == 1:  # only the meeting value itself is one bit away
-        table = prints.select(F.col("fingerprint").alias("a"))
-        pairs = probes.where("fingerprint <> meeting").join(table, F.col("meeting") == F.col("a"))
-        pairs = pairs.select("a", F.col("fingerprint").alias("b")).where("a < b")
-    else:
-        before = F.lag("fingerprint").over(Window.partitionBy("meeting").orderBy("fingerprint"))
-        pairs = probes.select(before.alias("a"), F.col("fingerprint").alias("b")).where("a IS NOT NULL")
-    return pairs.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits).distinct()
+    crowd_members = fetched.where("b IS NULL").select(F.col("a").alias("fingerprint"))
+    if max_bits == 2:
+        in_crowds = _whole_links(crowd_members)
+    else:  # one bit apart is the meeting value itself
+        flipped = crowd_members.select(own.alias("a"), F.explode(_ball(own, range(BITS), 1)).alias("b")).where("a <> b")
+        in_crowds = flipped.join(prints.select(own.alias("b")), "b").select("a", "b")
+    near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
+    return fetched.where("b IS NOT NULL").unionByName(in_crowds.where(near)).distinct()
 
 
 def near_duplicates(

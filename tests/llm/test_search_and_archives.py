@@ -38,9 +38,11 @@ def test_few_and_no_vectors(spark):
 
 
 def test_canonical_url(spark):
-    same = ["http://Site.example:80/a/?b=2&utm_source=x&a=1#top", "https://site.example/a?a=1&b=2", "site.example/a/?a=1&b=2&ref=y"]
+    same = ["http://Site.example:80/a/?b=2&utm_source=x&a=1#top", "https://site.example/a?a=1&b=2", "site.example/a/?a=1&b=2&gclid=y"]
     rows = spark.createDataFrame([(u,) for u in same], "u string").select(revisits.canonical_url(F.col("u"))).distinct()
     assert [r[0] for r in rows.collect()] == ["site.example/a?a=1&b=2"]
+    branches = spark.createDataFrame([("s.example/p?ref=main",), ("s.example/p?ref=dev",)], "u string")
+    assert branches.select(revisits.canonical_url(F.col("u"))).distinct().count() == 2
 
 
 def _captures(spark, rows):

@@ -36,14 +36,14 @@ def test_fingerprints():
         assert simhash.fingerprint_of(text, block=1000) % (1 << 64) == plain_fingerprint(text)
 
 
-@pytest.mark.parametrize("bits", [1, 2])
-def test_links_connect_what_brute_force_connects(spark, bits):
+@pytest.mark.parametrize("bits, segments, crowd", [(1, 2, 20), (2, 2, 20), (2, 2, 1), (1, 3, 3), (2, 3, 3), (2, 5, 20)])
+def test_links_connect_what_brute_force_connects(spark, bits, segments, crowd):
     draw = random.Random(bits)
     values = [draw.getrandbits(64) for _ in range(4)]
     values += [v ^ (1 << draw.randrange(64)) ^ (1 << draw.randrange(64)) for v in values * 12]
     values = sorted({v - (v >> 63 << 64) for v in values})
     prints = spark.createDataFrame([(v,) for v in values], "fingerprint long")
-    found = connected_components(simhash.fingerprint_links(prints, bits)).collect()
+    found = connected_components(simhash.fingerprint_links(prints, bits, segments, crowd)).collect()
     want = plain_components(values, bits)
     got = {n: n for n in values} | {r["node"]: r["component"] for r in found}
     assert got == want

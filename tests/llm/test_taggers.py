@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from railtrace.llm import personal_data, toxicity
@@ -77,6 +78,39 @@ def test_patterns():
     assert personal_data.pattern_spans("a" * 300_000 + "@") == []
 
 
+@pytest.mark.parametrize(
+    "kind, plain, symbols, valid",
+    [
+        ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "0125..", lambda m: all(int(p) < 256 for p in m.split("."))),
+        ("card", r"[0-9]([\x20-]?[0-9])+", "0123456789012345678901234 -x", lambda m: 13 <= _count(m) <= 19 and _luhn(m)),
+        ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+00112233445566778899 ().-x", lambda m: 9 <= _count(m) <= 15),
+    ],
+)
+def test_number_patterns_equal_plain_search(kind, plain, symbols, valid):
+    draw, found = random.Random(6), 0
+    for _ in range(4000):
+        text = "".join(draw.choices(symbols, k=40))
+        want = [(m.start(), m.end()) for m in re.finditer(plain, text) if valid(m[0])]
+        assert [(a, b) for k, a, b in personal_data.pattern_spans(text) if k == kind] == want
+        found += len(want)
+    assert found > 50
+
+
+def _count(text: str) -> int:
+    return sum(c.isdigit() for c in text)
+
+
+def _luhn(text: str) -> bool:
+    digits = [int(c) for c in text if c.isdigit()][::-1]
+    return (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
+
+
+def test_very_long_numbers():
+    text = "1.2.3." + "0" * 5000 + "7 and 1.2.3." + "9" * 5000
+    assert personal_data.pattern_spans(text) == [("ip", 0, 5007)]
+    assert personal_data.pattern_spans("9" * 100_000 + " +1" + " " * 50_000 + "2") == []
+
+
 def test_crf_marginals_equal_enumeration():
     random_numbers = np.random.default_rng(1)
     emit, moves = random_numbers.normal(size=(1, 4, 3)), random_numbers.normal(size=(3, 3))
@@ -109,8 +143,18 @@ def _private_texts(n: int, seed: int) -> list[str]:
 
 
 def test_learned_spans_and_redaction(spark, odd_docs):
-    model = personal_data.train(_private_texts(600, 1))
+    # Order numbers, dates and prices, made up as well, are no personal data.
+    plain = [" ".join([*random.Random(n).choices(NEUTRAL, k=14), f"{n * 7919} on 2024-0{n % 9 + 1}-17 for {n}.50", *NEUTRAL]) for n in range(200)]
+    model = personal_data.train(_private_texts(600, 1) + plain)
     texts = _private_texts(100, 2)
+    rewritten = [personal_data.unmatched(t, personal_data.pattern_spans(t), random.Random(n)) for n, t in enumerate(texts)]
+    hidden = [(t, spans) for t, spans in rewritten if spans != personal_data.pattern_spans(t)]
+    _, added = personal_data.find_spans(model, [t for t, _ in hidden])
+    assert len(hidden) > 40 and sum(set(s) <= set(a) for a, (_, s) in zip(added, hidden)) >= 0.9 * len(hidden)
+    assert sum(map(len, personal_data.learned_spans(model, plain[:100]))) <= 2
+    whole = "kana lopo misi ruvu tena jürgen.müller.22@mail3.exämple.org kana lopo misi ruvu tena"
+    base, more = personal_data.find_spans(model, [whole])
+    assert personal_data.redact(whole, base[0] + more[0]) == "kana lopo misi ruvu tena <email> kana lopo misi ruvu tena"
     right = sum(set(a) == set(personal_data.pattern_spans(t)) for a, t in zip(personal_data.learned_spans(model, texts), texts))
     assert right >= 90
     rows = odd_docs.select("doc_id", "text", personal_data.scan(model, F.col("text")).alias("f")).collect()
