@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from dataclasses import dataclass
 from functools import lru_cache
@@ -52,14 +53,20 @@ def _forms(word: str) -> list[str]:
     return [word, *(word[:n] + "-" for n in range(min(_LONG, len(word) - 1), _SHORT - 1, -1))]
 
 
-def toxic_forms(texts: list[tuple[str, int]], least_docs: int = 5, least_odds: float = 20.0) -> list[str]:
+def _tail(found: int, texts: int, share: float) -> float:
+    """The chance that ``found`` or more of ``texts`` are toxic if each is so with chance ``share``."""
+    return sum(math.comb(texts, n) * share**n * (1 - share) ** (texts - n) for n in range(found, texts + 1))
+
+
+def toxic_forms(texts: list[tuple[str, int]], least_odds: float = 20.0, by_chance: float = 0.5) -> list[str]:
     """The forms that explain the toxic texts among (text, 0 or 1), best first.
 
     Each form chosen is the one found in most toxic texts not yet explained. It
-    must occur in ``least_docs`` of them, with ``least_odds`` times the share
-    that it has among clean texts. Of equals the longest is taken. Whole words
-    that the cover didn't need are added when their own evidence is ten times
-    as strong; copies of one text, which share their neighbouring words, count
+    must have ``least_odds`` times the share among toxic texts that it has among
+    clean ones, and be so one-sided that less than ``by_chance`` of all forms
+    found in as many texts would be by accident. Of equals the longest is taken.
+    Whole words that the cover didn't need are added when their odds are twice
+    as high; copies of one text, which share their neighbouring words, count
     once there.
     """
     where: dict[str, set[int]] = defaultdict(set)
@@ -73,24 +80,31 @@ def toxic_forms(texts: list[tuple[str, int]], least_docs: int = 5, least_odds: f
                 places[word].add(hash((before, after)))
             for form in {f for word in set(words[1:-1]) for f in _forms(word)}:
                 where[form].add(number)
-    where = {form: docs for form, docs in where.items() if len(docs) >= least_docs}
+    where = {form: docs for form, docs in where.items() if len(docs) > 1}
     for text, toxic in texts:
         if not toxic:
             clean.update({f for word in set(_WORD.findall(text.lower())) for f in _forms(word) if f in where})
+    spread = sorted(len(docs) + clean[form] for form, docs in where.items())
 
-    def odds(form: str, found: int) -> float:
-        return found * size[0] / ((clean[form] + 0.5) * max(1, size[1]))
+    def telling(form: str, found: int, toxic: int, odds: float = least_odds) -> bool:
+        """Whether a form that ``found`` of ``toxic`` texts have speaks for toxic ones."""
+        if found * size[0] < odds * (clean[form] + 0.5) * size[1]:
+            return False
+        seen = found + clean[form]
+        tests = len(spread) - bisect_left(spread, seen)
+        return tests * _tail(found, seen, toxic / (toxic + size[0])) <= by_chance
 
     chosen: list[str] = []
-    left = where
-    while scored := {form: len(docs) for form, docs in left.items() if odds(form, len(docs)) >= least_odds}:
+    left, unexplained = where, size[1]
+    while scored := {form: len(docs) for form, docs in left.items() if telling(form, len(docs), unexplained)}:
         best = max(scored, key=lambda f: (scored[f] - 2 * clean[f], len(f), f))
         explained = left[best]
         chosen.append(best)
-        left = {form: rest for form, docs in left.items() if len(rest := docs - explained) >= least_docs}
+        unexplained -= len(explained)
+        left = {form: rest for form, docs in left.items() if len(rest := docs - explained) > 1}
     known = FormFinder(chosen)
-    strong = (f for f in where if f in places and odds(f, min(len(where[f]), len(places[f]))) >= 10 * least_odds)
-    return chosen + sorted(word for word in strong if len(places[word]) >= 2 * least_docs and not known(word))
+    words = (f for f in where if f in places and not known(f))
+    return chosen + sorted(f for f in words if telling(f, min(len(where[f]), len(places[f])), size[1], 2 * least_odds))
 
 
 class FormFinder:

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
 def test_stages_keep_columns_and_odd_tables(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
+    for name in ("key", "document", "score", "stratum", "component_id", "fingerprint"):  # names that stages use themselves
+        docs = docs.withColumn(name, F.lit("own"))
     for _, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, docs, odd)
-        assert kept.columns == docs.columns
+        assert kept.columns == docs.columns and kept.where("key <> 'own' OR document <> 'own'").isEmpty()
     packed = corpus_pipeline.run(spark, odd)
     ids = {r["doc_id"] for r in packed.select("doc_id").distinct().collect()}
     assert ids and ids <= {r["doc_id"] for r in docs.select("doc_id").collect()}

@@ -38,6 +38,15 @@ def test_toxicity_on_held_out_texts():
     assert (start, end) == (10, 17) and chance > 0.5
 
 
+def test_few_and_many_texts_teach_toxic_words():
+    few = [(text + " " + str(i), toxic) for i, (text, toxic) in enumerate(made_up_texts(80, 5))]
+    assert "grobnik" in toxicity.toxic_forms(few)
+    # Neutral words alone explain nothing, whatever the labels say.
+    draw = random.Random(7)
+    noise = [(" ".join(draw.choices(NEUTRAL, k=8)), int(i % 5 == 0)) for i in range(500)]
+    assert toxicity.toxic_forms(noise) == []
+
+
 def test_marginals_equal_enumeration():
     model = toxicity.ToxicityModel({"bad": 1.5, "worse": 2.0}, -1.0, ((0.5, -0.5), (-0.2, 0.3)))
     words = ["ok", "bad", "ok", "ok", "worse", "ok"]
