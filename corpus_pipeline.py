@@ -19,8 +19,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score is below one half."""
     text_session(spark)
     model = toxicity.fit(docs, read_table(spark, sf_dir, "labels"))
-    tagged = docs.select("*", toxicity.tag(model, F.col("text")).alias("_toxicity"))
-    return tagged.where("_toxicity.score < 0.5").select(docs.columns)
+    return docs.where(toxicity.tag(model, F.col("text"))["score"] < 0.5)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,19 +45,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     text_session(spark)
     key = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", F.md5("text").alias("digest"))
-    keyed = docs.withColumn("_key", key)
-    groups = simhash.near_duplicates(keyed, shingle_words=3, max_bits=2, id_column="_key")
+    groups = simhash.near_duplicates(docs.select(key.alias("key"), "text"), shingle_words=3, max_bits=2, id_column="key")
     surplus = (
-        groups.groupBy("_key", (F.col("_key") == F.col("component_id")).alias("first"))
+        groups.groupBy("key", (F.col("key") == F.col("component_id")).alias("first"))
         .agg(F.count("*").alias("times"))
         .where("NOT first OR times > 1")
         .checkpoint()
     )
-    kept = keyed.join(surplus, "_key", "left_anti")
+    keyed = docs.select(key.alias("key"), F.struct("*").alias("document"))
+    kept = keyed.join(surplus, "key", "left_anti")
     repeated = surplus.where("first")
     if not repeated.isEmpty():  # rare, and it costs another pass over the texts
-        kept = kept.unionByName(keyed.join(repeated, "_key", "left_semi").dropDuplicates(["_key"]))
-    return kept.select(docs.columns)
+        kept = kept.unionByName(keyed.join(repeated, "key", "left_semi").dropDuplicates(["key"]))
+    return kept.select("document.*")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
