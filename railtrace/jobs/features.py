@@ -8,6 +8,7 @@ from railtrace.jobs.visits import eta_frame
 from railtrace.operators import features as feat
 from railtrace.operators import timetable as timetable_ops
 from railtrace.operators import visits as visit_ops
+from railtrace.operators.profiles import visit_route_agg, with_run_route
 from railtrace.session import prepare, storage_root
 from railtrace.sources.tables import PING_LOG, STATIONS, TIMETABLE, read_table
 
@@ -72,6 +73,7 @@ def time_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def one_hot_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-hot route and time-of-day arrays per visit."""
     prepare(spark)
+    storage_root(spark)
     pings = read_table(spark, tables_dir, PING_LOG)
-    labelled = feat.time_of_day(visit_ops.stop_visits(pings))
-    return feat.one_hot_features(labelled, visit_ops.run_routes(pings))
+    visits = with_run_route(visit_ops.stop_visits(pings, ("route_id",), (visit_route_agg(),)))
+    return feat.one_hot_features(feat.time_of_day(visits, carry=("route_id",)).checkpoint())

@@ -11,7 +11,7 @@ from railtrace.operators import eta as eta_ops
 from railtrace.operators import profiles, quality
 from railtrace.operators import timetable as timetable_ops
 from railtrace.operators import visits as visit_ops
-from railtrace.session import prepare
+from railtrace.session import prepare, storage_root
 from railtrace.sources.tables import PING_LOG, STATIONS, TIMETABLE, read_table
 
 #: Default cut-off for late-visit changes: the feed's last service day starts.
@@ -117,7 +117,10 @@ def delay_propagation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def segment_travel_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observed segments with unusually long or short travel times (robust z-score over days)."""
-    return profiles.segment_travel_anomalies(eta_frame(spark, tables_dir, "compat"))
+    storage_root(spark)
+    # Stored once: both medians and the scores read these rows.
+    rows = eta_frame(spark, tables_dir, "compat").select(*visit_ops.VISIT_KEY, "travel_time_second").checkpoint()
+    return profiles.segment_travel_anomalies(rows)
 
 
 def feed_silence(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -142,27 +142,25 @@ def time_of_day_label(hour: F.Column) -> F.Column:
     return F.when(hour.isNotNull(), label.otherwise(F.lit(NIGHT)))
 
 
-def time_of_day(visits: DataFrame, offset_seconds: int = SERVICE_ZONE_OFFSET_SECONDS) -> DataFrame:
-    """Local hour of arrival and its morning / afternoon / evening / night label."""
+def time_of_day(
+    visits: DataFrame, offset_seconds: int = SERVICE_ZONE_OFFSET_SECONDS, carry: tuple[str, ...] = ()
+) -> DataFrame:
+    """Local hour of arrival and its morning / afternoon / evening / night label, with the columns in ``carry``."""
     hour = local_hour("arrival_time", offset_seconds)
-    return visits.select(*VISIT_KEY, hour.alias("local_hour"), time_of_day_label(hour).alias("time_of_day"))
+    return visits.select(*VISIT_KEY, *carry, hour.alias("local_hour"), time_of_day_label(hour).alias("time_of_day"))
 
 
-def one_hot_features(labelled: DataFrame, routes: DataFrame) -> DataFrame:
+def one_hot_features(labelled: DataFrame) -> DataFrame:
     """One-hot arrays of the run's route and the visit's time of day.
 
-    ``labelled`` is the output of :func:`time_of_day`; ``routes`` holds one
-    ``route_id`` per run (every run has visits, so its routes are exactly
-    the routes of all visits). Route categories, in code point order, are
-    gathered from the run routes into a one-row frame (routes are a small,
-    fixed dimension) and broadcast to every task.
+    ``labelled`` is the output of :func:`time_of_day` with its run's ``route_id``;
+    it is read twice, so pass stored rows. Route categories, in code point order,
+    are gathered into a one-row frame (routes are a small, fixed dimension) and
+    broadcast to every task.
     """
-    rows = labelled.join(routes, [labelled[c].eqNullSafe(routes[c]) for c in RUN_KEY], "left").select(
-        *[labelled[c] for c in VISIT_KEY], routes["route_id"], "time_of_day"
-    )
-    categories = routes.agg(F.sort_array(F.collect_set("route_id")).alias("route_categories"))
+    categories = labelled.agg(F.sort_array(F.collect_set("route_id")).alias("route_categories"))
     tod = F.array(*[F.lit(x) for x in TIME_OF_DAY_ORDER])
-    return rows.crossJoin(F.broadcast(categories)).select(
+    return labelled.crossJoin(F.broadcast(categories)).select(
         *VISIT_KEY,
         "route_id",
         F.transform("route_categories", lambda c: F.coalesce((c == F.col("route_id")).cast("int"), F.lit(0))).alias(

@@ -74,11 +74,6 @@ def stop_visits(pings: DataFrame, extra_columns: tuple[str, ...] = (), extra_agg
     )
 
 
-def run_routes(pings: DataFrame) -> DataFrame:
-    """Each run's route: the smallest non-null ``route_id`` among its pings."""
-    return pings.groupBy(*RUN_KEY).agg(F.min("route_id").alias("route_id"))
-
-
 def dwell_time(visits: DataFrame) -> DataFrame:
     """Observed stop duration of each visit, in seconds."""
     return visits.select(

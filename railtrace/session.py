@@ -21,6 +21,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Polls and archives are large; a batch of 10,000 of them would not fit a Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "32m",
     # An object that repeats a field name is still a JSON object.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }

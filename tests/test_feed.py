@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +15,13 @@ from railtrace.sources import feed, feed_codec
 from tests.sqlcheck import assert_same_rows, duckdb_rows
 
 
+def test_large_payloads_reach_python_in_small_batches(spark):
+    # Made-up payloads of one megabyte each.
+    payloads = prepare(spark).range(0, 200, 1, 1).select(F.repeat(F.lit("x"), 1_000_000).alias("payload"))
+    sizes = payloads.mapInArrow(lambda batches: (pa.record_batch({"n": [b.num_rows]}) for b in batches), "n long").collect()
+    assert sum(r.n for r in sizes) == 200 and max(r.n for r in sizes) <= 34
+
+
 @pytest.mark.parametrize("source", ["sf001", "odd"])
 def test_schema_guard_matches_sql(spark, request, source):
     tables_dir = request.getfixturevalue(source)
