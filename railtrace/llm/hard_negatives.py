@@ -162,13 +162,15 @@ def _in_blocks(asked: DataFrame, held: DataFrame, search, schema: str, asked_row
 
     Rows are dealt out in turn, so blocks are equally large. There are at least
     as many blocks of rows as shuffle partitions, which keeps all tasks busy.
+    Block numbers are of one type on both sides: equal numbers of different
+    types hash differently, and their blocks would not meet.
     """
     tasks = int(held.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     asked_blocks = -(-asked.count() // asked_rows) or 1
     held_blocks = max(-(-held.count() // held_rows), tasks)
 
     def dealt(rows: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
-        turn = F.monotonically_increasing_id() % blocks
+        turn = (F.monotonically_increasing_id() % blocks).cast("int")
         return rows.withColumn(own, turn).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
 
     keys = ["held_block", "asked_block"]

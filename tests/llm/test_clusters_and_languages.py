@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,6 +89,24 @@ def test_negatives_equal_brute_force(spark):
     assert hard_negatives.mine(rows.limit(0), "id % 20 = 0").isEmpty()
 
 
+def test_every_anchor_meets_every_row_in_separate_tasks(spark):
+    rows = spark.range(300).checkpoint()
+
+    def pairs(asked, held):
+        both = [(a, h) for a in asked.get("id", []) for h in held.get("id", [])]
+        return pd.DataFrame(both, columns=["id_asked", "id_held"])
+
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        asked = rows.where("id % 20 = 0").checkpoint()
+        met = hard_negatives._in_blocks(asked, rows, pairs, "id_asked long, id_held long", 4, 50).collect()
+        assert len(met) == len(set(met)) == 15 * 300
+    finally:
+        spark.conf.set(setting, before)
+
+
 #: Made-up words that stand for two languages.
 WORDS = {"aa": "korum velasi tendra mopiku salven dorati", "bb": "schwint grölpen haufdach brenzig knüttel zwaffe"}
 
