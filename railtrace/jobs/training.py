@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -164,7 +165,12 @@ def predicted_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _fit_and_measure(run_name: str, estimator, train: DataFrame, test: DataFrame, label: str = training.LABEL):
     """Fit, then measure on ``test``; the one-row result is computed now so the cached rows can be released."""
-    model = models.fit_pipeline(estimator, train)
+    if isinstance(estimator, GBTRegressor):
+        cells = models.TrainingCells(train, label)
+        model = cells.fit(estimator)
+        cells.release()
+    else:
+        model = models.fit_pipeline(estimator, train)
     return model, _measured(run_name, models.regression_metrics(models.score(model, test), label))
 
 
@@ -208,7 +214,7 @@ def train_dwell_regressor(spark: SparkSession, tables_dir: str) -> DataFrame:
     test = test.withColumn("dwell_second", dwell)
     means = models.fit_mean_model(train, "dwell_second")
     base = _measured("Dwell Baseline", models.regression_metrics(means.predict(test), "dwell_second"))
-    boosted = _fit_and_measure("Dwell Model", models.boosted_trees(label="dwell_second"), train, test, "dwell_second")[1]
+    boosted = _fit_and_measure("Dwell Model", models.boosted_trees(), train, test, "dwell_second")[1]
     _release(train, test)
     return base.unionByName(boosted)
 

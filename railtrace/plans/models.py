@@ -18,7 +18,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Imputer, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import Imputer, QuantileDiscretizer, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -124,26 +124,67 @@ def rolling_backtest(rows: DataFrame) -> DataFrame:
 FLAGGED_FEATURES = ["scheduled_travel_time_second", "departure_delay_time_second"]
 
 
-def feature_stages(features: Sequence[str] = FEATURES) -> list:
-    """Cast to double, flag missing values, impute training means, assemble."""
+#: Features with so many values that boosted trees take them in quantile bins, and the number of bins.
+WIDE_FEATURES = ["trip_id_encoded", "departure_delay_time_second"]
+BINS = 32
+#: Cells that one task handles in a boosting round.
+CELLS_PER_TASK = 50_000
+
+
+def feature_stages(features: Sequence[str] = FEATURES, binned: Sequence[str] = ()) -> list:
+    """Cast to double, flag missing values, impute training means, put ``binned`` features in bins, assemble."""
     casts = ", ".join(f"CAST({c} AS DOUBLE) AS f_{c}" for c in features)
     flags = ", ".join(f"CAST({c} IS NULL AS DOUBLE) AS m_{c}" for c in FLAGGED_FEATURES if c in features)
     select = f"SELECT *, {casts}" + (f", {flags}" if flags else "") + " FROM __THIS__"
-    imputed = [f"i_{c}" for c in features]
-    assembled = imputed + [f"m_{c}" for c in FLAGGED_FEATURES if c in features]
-    return [
-        SQLTransformer(statement=select),
-        Imputer(inputCols=[f"f_{c}" for c in features], outputCols=imputed, strategy="mean"),
-        VectorAssembler(inputCols=assembled, outputCol="features", handleInvalid="keep"),
-    ]
+    imputer = Imputer(inputCols=[f"f_{c}" for c in features], outputCols=[f"i_{c}" for c in features], strategy="mean")
+    binned = [c for c in features if c in binned]
+    bins = QuantileDiscretizer(
+        inputCols=[f"i_{c}" for c in binned], outputCols=[f"b_{c}" for c in binned], numBuckets=BINS, handleInvalid="keep"
+    )
+    assembled = [f"b_{c}" if c in binned else f"i_{c}" for c in features]
+    assembled += [f"m_{c}" for c in FLAGGED_FEATURES if c in features]
+    assembler = VectorAssembler(inputCols=assembled, outputCol="features", handleInvalid="keep")
+    return [SQLTransformer(statement=select), imputer, *([bins] if binned else []), assembler]
 
 
-def boosted_trees(depth: int = DEFAULT_DEPTH, rate: float = DEFAULT_RATE, trees: int = DEFAULT_TREES, label: str = LABEL):
+def boosted_trees(depth: int = DEFAULT_DEPTH, rate: float = DEFAULT_RATE, trees: int = DEFAULT_TREES):
+    """Boosted trees over the cells of :class:`TrainingCells`."""
     return GBTRegressor(
-        featuresCol="features", labelCol=label, maxIter=trees, maxDepth=depth, stepSize=rate, seed=MODEL_SEED
+        featuresCol="features", labelCol="label", weightCol="weight", maxIter=trees, maxDepth=depth, stepSize=rate, seed=MODEL_SEED
     )
 
 
+class TrainingCells:
+    """Training rows with equal features as one cell: their mean label, weighted by their number.
+
+    Boosting for squared error chooses splits and leaf values by sums of labels
+    alone, so it learns the same from cells as from rows. It goes over its input
+    several times per tree. There are far fewer cells than rows, and their
+    number hardly grows once all usual combinations have been seen.
+    """
+
+    def __init__(self, train: DataFrame, label: str = LABEL, features: Sequence[str] = FEATURES):
+        self.prepared = Pipeline(stages=feature_stages(features, WIDE_FEATURES)).fit(train)
+        assembler = self.prepared.stages[-1]
+        columns = assembler.getInputCols()
+        rows = PipelineModel(self.prepared.stages[:-1]).transform(train).where(F.col(label).isNotNull())
+        cells = rows.groupBy(*columns).agg(F.avg(label).alias("label"), F.count(label).cast("double").alias("weight"))
+        cells = cells.persist()
+        tasks = min(-(-cells.count() // CELLS_PER_TASK) or 1, train.sparkSession.sparkContext.defaultParallelism)
+        # Cells in a fixed order make sums, and so models, repeatable.
+        dealt = cells.repartition(tasks, *columns).sortWithinPartitions(*columns)
+        self.cells = assembler.transform(dealt).select("features", "label", "weight").persist()
+        self.cells.count()
+        cells.unpersist()
+
+    def fit(self, estimator: GBTRegressor) -> PipelineModel:
+        """A model that takes rows as they were before they became cells."""
+        return PipelineModel([*self.prepared.stages, estimator.fit(self.cells)])
+
+    def release(self) -> None:
+        self.cells.unpersist()
+
+
 def random_forest(label: str = LABEL, seed: int = MODEL_SEED):
     return RandomForestRegressor(featuresCol="features", labelCol=label, seed=seed)
 
@@ -192,18 +233,23 @@ def fit_grid(
 
     Fits are submitted from several threads at once (by default one per
     point, up to the cluster's default parallelism): each boosting round is
-    a chain of small jobs, so concurrent fits keep the executors busy.
+    a chain of small jobs, so concurrent fits keep the executors busy. All
+    fits share the training cells.
     """
     if parallelism is None:
         parallelism = min(len(points), train.sparkSession.sparkContext.defaultParallelism)
 
+    cells = TrainingCells(train)
+
     def one(point: GridPoint):
-        model = fit_pipeline(boosted_trees(point.depth, point.rate, point.trees), train)
+        model = cells.fit(boosted_trees(point.depth, point.rate, point.trees))
         metrics = regression_metrics(score(model, test)).first().asDict()
         return point, model, metrics
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        return list(pool.map(one, points))
+        results = list(pool.map(one, points))
+    cells.release()
+    return results
 
 
 def best_of(results: Sequence[tuple[GridPoint, PipelineModel, dict]]):

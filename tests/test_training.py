@@ -103,3 +103,24 @@ def test_best_of_prefers_the_earlier_grid_point_on_ties():
     points = models.grid()
     results = [(points[2], None, {"rmse": 5.0}), (points[1], None, {"rmse": 5.0}), (points[0], None, {"rmse": 6.0})]
     assert models.best_of(results)[0].index == 1
+
+
+def test_boosted_trees_learn_the_same_from_cells_as_from_rows(spark):
+    # Made-up rows: few combinations of features, each with many different travel times.
+    rows = spark.range(6000).select(
+        (F.col("id") % 5).cast("int").alias("trip_id_encoded"),
+        (F.col("id") % 7).cast("int").alias("current_stop_sequence"),
+        F.lit(3).alias("day_of_week"),
+        F.lit(9).alias("hour_of_day"),
+        F.when(F.col("id") % 5 > 0, 60 * (F.col("id") % 5)).alias("scheduled_travel_time_second"),
+        F.lit(30).alias("departure_delay_time_second"),
+        (100 * (F.col("id") % 5) + 10 * (F.col("id") % 7) + F.col("id") % 11).cast("double").alias("travel_time_second"),
+    )
+    cells = models.TrainingCells(rows)
+    assert cells.cells.count() == 35 and cells.cells.agg(F.sum("weight")).first()[0] == 6000
+    found = models.score(cells.fit(models.boosted_trees(trees=5, rate=1.0, depth=6)), rows)
+    means = found.groupBy("trip_id_encoded", "current_stop_sequence").agg(
+        F.avg("travel_time_second").alias("mean"), F.min("prediction").alias("low"), F.max("prediction").alias("high")
+    )
+    assert all(r["low"] == pytest.approx(r["mean"]) == r["high"] for r in means.collect())
+    cells.release()
