@@ -14,6 +14,7 @@ the pointer of the served model only if the new model is better.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -295,18 +296,21 @@ def promote_model(
     prep = prepared_training(spark, tables_dir)
     rows = prep.rows.withColumn("_day", F.coalesce("start_date", F.lit(""))).persist()
     test = rows.where(F.col("_day") >= test_from)
+    spans = {"served": served_before, "candidate": candidate_before}
+    trains = {role: rows.where(F.col("_day") < before) for role, before in spans.items()}
     results = []
-    for role, before in (("served", served_before), ("candidate", candidate_before)):
-        train = rows.where(F.col("_day") < before)
-        _, model, metrics = models.fit_grid([point], train, test)[0]
-        folder = f"{home}/{role}-{uuid.uuid4().hex[:12]}"
-        models.save_model(model, prep.dictionary, folder)
-        if role == "served" or metrics["rmse"] < results[0][4]:
-            _point_to(spark, f"{home}/served", folder)
-        results.append((role, train.count(), metrics["test_rows"], metrics["mae"], metrics["rmse"], metrics["r2"]))
-        params = point.params() | {"role": role, "trained_before": before}
-        run = (f"Promotion {role}", None, params, metrics["mae"], metrics["rmse"], metrics["r2"])
-        _record(spark, model_home(spark, tables_dir), spark.createDataFrame([run], METRICS_SCHEMA))
+    with ThreadPoolExecutor(len(trains)) as pool:  # both learn at once; the served model is put in place first
+        fits = {role: pool.submit(models.fit_grid, [point], train, test) for role, train in trains.items()}
+        for role, before in spans.items():
+            _, model, metrics = fits[role].result()[0]
+            folder = f"{home}/{role}-{uuid.uuid4().hex[:12]}"
+            models.save_model(model, prep.dictionary, folder)
+            if role == "served" or metrics["rmse"] < results[0][4]:
+                _point_to(spark, f"{home}/served", folder)
+            results.append((role, trains[role].count(), metrics["test_rows"], metrics["mae"], metrics["rmse"], metrics["r2"]))
+            params = point.params() | {"role": role, "trained_before": before}
+            run = (f"Promotion {role}", None, params, metrics["mae"], metrics["rmse"], metrics["r2"])
+            _record(spark, model_home(spark, tables_dir), spark.createDataFrame([run], METRICS_SCHEMA))
     _release(rows)
     better = results[1][4] < results[0][4]
     return spark.createDataFrame(
