@@ -18,7 +18,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Imputer, QuantileDiscretizer, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import Imputer, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -124,27 +124,22 @@ def rolling_backtest(rows: DataFrame) -> DataFrame:
 FLAGGED_FEATURES = ["scheduled_travel_time_second", "departure_delay_time_second"]
 
 
-#: Features with so many values that boosted trees take them in quantile bins, and the number of bins.
-WIDE_FEATURES = ["trip_id_encoded", "departure_delay_time_second"]
-BINS = 32
 #: Cells that one task handles in a boosting round.
 CELLS_PER_TASK = 50_000
 
 
-def feature_stages(features: Sequence[str] = FEATURES, binned: Sequence[str] = ()) -> list:
-    """Cast to double, flag missing values, impute training means, put ``binned`` features in bins, assemble."""
+def feature_stages(features: Sequence[str] = FEATURES) -> list:
+    """Cast to double, flag missing values, impute training means, assemble."""
     casts = ", ".join(f"CAST({c} AS DOUBLE) AS f_{c}" for c in features)
     flags = ", ".join(f"CAST({c} IS NULL AS DOUBLE) AS m_{c}" for c in FLAGGED_FEATURES if c in features)
     select = f"SELECT *, {casts}" + (f", {flags}" if flags else "") + " FROM __THIS__"
-    imputer = Imputer(inputCols=[f"f_{c}" for c in features], outputCols=[f"i_{c}" for c in features], strategy="mean")
-    binned = [c for c in features if c in binned]
-    bins = QuantileDiscretizer(
-        inputCols=[f"i_{c}" for c in binned], outputCols=[f"b_{c}" for c in binned], numBuckets=BINS, handleInvalid="keep"
-    )
-    assembled = [f"b_{c}" if c in binned else f"i_{c}" for c in features]
-    assembled += [f"m_{c}" for c in FLAGGED_FEATURES if c in features]
-    assembler = VectorAssembler(inputCols=assembled, outputCol="features", handleInvalid="keep")
-    return [SQLTransformer(statement=select), imputer, *([bins] if binned else []), assembler]
+    imputed = [f"i_{c}" for c in features]
+    assembled = imputed + [f"m_{c}" for c in FLAGGED_FEATURES if c in features]
+    return [
+        SQLTransformer(statement=select),
+        Imputer(inputCols=[f"f_{c}" for c in features], outputCols=imputed, strategy="mean"),
+        VectorAssembler(inputCols=assembled, outputCol="features", handleInvalid="keep"),
+    ]
 
 
 def boosted_trees(depth: int = DEFAULT_DEPTH, rate: float = DEFAULT_RATE, trees: int = DEFAULT_TREES):
@@ -159,12 +154,12 @@ class TrainingCells:
 
     Boosting for squared error chooses splits and leaf values by sums of labels
     alone, so it learns the same from cells as from rows. It goes over its input
-    several times per tree. There are far fewer cells than rows, and their
-    number hardly grows once all usual combinations have been seen.
+    several times per tree, in short jobs, so cells are dealt over as few tasks
+    as their number allows.
     """
 
     def __init__(self, train: DataFrame, label: str = LABEL, features: Sequence[str] = FEATURES):
-        self.prepared = Pipeline(stages=feature_stages(features, WIDE_FEATURES)).fit(train)
+        self.prepared = Pipeline(stages=feature_stages(features)).fit(train)
         assembler = self.prepared.stages[-1]
         columns = assembler.getInputCols()
         rows = PipelineModel(self.prepared.stages[:-1]).transform(train).where(F.col(label).isNotNull())
