@@ -1,7 +1,7 @@
 """What each new edition of a line's timetable changes.
 
-Stops of both editions meet by key and are compared with aggregates, so no
-trip or edition is gathered in one place.
+Stops of both editions meet by key and are compared with aggregates. They are
+dealt over tasks by edition and trip, so a task never holds a whole line.
 """
 
 from __future__ import annotations
@@ -44,7 +44,8 @@ def timetable_changes(editions: DataFrame, typed_times: DataFrame) -> DataFrame:
             F.unix_seconds("scheduled_arrival_time").alias("arrival"),
             F.unix_seconds("scheduled_departure_time").alias("departure"),
         )
-        .join(sides, "archive_id")
+        .join(F.broadcast(sides), "archive_id")  # two short rows per edition
+        .repartition("edition", "trip_id")
         .groupBy(*trip, "stop_sequence", "stop_id", *_CLOCKS)
         .agg(F.bool_or("new").alias("in_new"), F.bool_or(~F.col("new")).alias("in_old"))
     )

@@ -33,8 +33,10 @@ def unpack_timetables(archives: DataFrame, target: str) -> DataFrame:
     ``archive_id``; columns a file lacks are null. Returns one row per table,
     :data:`FAILURES` among them: the archives it came from and its rows.
     """
+    tasks = archives.sparkSession.sparkContext.defaultParallelism
     rows = (
         archives.select("archive_id", "content")
+        .repartition(tasks)  # packed archives are small, so many lie in one file
         .mapInPandas(
             lambda batches: archive_codec.member_rows(batches, tuple(TIMETABLE_MEMBERS)),
             "archive_id long, member string, line long, fields map<string,string>, error string",

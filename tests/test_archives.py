@@ -63,6 +63,29 @@ def test_changes_between_editions(spark, request, source):
     assert source == "odd" or {r[3] for r in expected} == {"added", "removed", "retimed", "rerouted"}
 
 
+def test_trips_of_one_line_are_compared_in_several_tasks(spark):
+    """A made-up line with two editions; every trip leaves a minute later in the second."""
+    editions = spark.createDataFrame(
+        [(n, "L", dt.datetime(2026, 3, n)) for n in (1, 2)], "archive_id long, line string, fetched_at timestamp"
+    )
+    at = F.timestamp_seconds(F.lit(3600) + 60 * F.col("archive_id"))
+    times = spark.range(400).select(
+        (F.col("id") % 2 + 1).alias("archive_id"),
+        F.floor(F.col("id") / 2).cast("string").alias("trip_id"),
+        F.lit(1).alias("stop_sequence"),
+        F.lit("007").alias("stop_id"),
+        at.alias("scheduled_arrival_time"),
+        at.alias("scheduled_departure_time"),
+    )
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        changes = timetable_changes(editions, times).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(changes) == 200 and {(r.change, r.max_shift_second) for r in changes} == {("retimed", 60)}
+    assert len({r.task for r in changes}) > 1
+
+
 def packed(times: str) -> bytearray:
     out = io.BytesIO()
     with zipfile.ZipFile(out, "w") as z:
