@@ -158,3 +158,14 @@ def test_only_whole_json_objects_count(spark):
     rows = spark.createDataFrame([(bytearray(k) if k is not None else None,) for k in cases], "value binary")
     got = [r[0] for r in rows.coalesce(1).select(is_json_object(rows.value)).collect()]
     assert got == list(cases.values())
+
+
+def test_a_record_is_parsed_once_to_judge_it(spark):
+    from railtrace.functions.parsing import is_json_object
+
+    # Made-up records; all but the first hold something after the object.
+    texts = [' {"a": [1]}\n', '{}],[{}', '{},"x"],[{}', '{}},{"v":{}', '{} {}']
+    rows = spark.createDataFrame([(n, bytearray(t.encode())) for n, t in enumerate(texts)], "n int, value binary")
+    judged = rows.select("n", is_json_object(rows.value).alias("good"))
+    assert [r.n for r in judged.where("good").collect()] == [0]
+    assert str(is_json_object(rows.value)).count("parse_json") == 1
