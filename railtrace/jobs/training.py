@@ -65,6 +65,13 @@ def kept_rows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFram
     return train.persist(), test.persist()
 
 
+def stored_rows(prep: training.TrainingPrep) -> tuple[DataFrame, DataFrame]:
+    """Train and test rows, prepared once and stored in as few parts as their size asks for."""
+    storage_root(prep.rows.sparkSession)
+    rows = prep.rows.checkpoint()
+    return rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
+
+
 def training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model rows with trip codes, calendar features and the seeded split.
 
@@ -209,14 +216,13 @@ def train_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_dwell_regressor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stop duration as the target: historical mean against boosted trees."""
     prepare(spark)
-    train, test = kept_rows(spark, tables_dir)
+    train, test = stored_rows(prepared_training(spark, tables_dir))
     dwell = (F.unix_seconds("departure_time") - F.unix_seconds("arrival_time")).cast("double")
     train = train.withColumn("dwell_second", dwell)
     test = test.withColumn("dwell_second", dwell)
     means = models.fit_mean_model(train, "dwell_second")
     base = _measured("Dwell Baseline", models.regression_metrics(means.predict(test), "dwell_second"))
     boosted = _fit_and_measure("Dwell Model", models.boosted_trees(), train, test, "dwell_second")[1]
-    _release(train, test)
     return base.unionByName(boosted)
 
 
@@ -244,7 +250,7 @@ def run_training(spark: SparkSession, tables_dir: str, parallelism: int | None =
     home = model_home(spark, tables_dir)
     folder = f"{home}/runs/{uuid.uuid4().hex[:12]}"
     prep = prepared_training(spark, tables_dir)
-    train, test = (rows.persist() for rows in split_rows(prep))
+    train, test = stored_rows(prep)
 
     means = models.fit_mean_model(train)
     baseline = models.regression_metrics(means.predict(test)).first().asDict()
@@ -269,8 +275,6 @@ def run_training(spark: SparkSession, tables_dir: str, parallelism: int | None =
     runs = spark.createDataFrame(rows, METRICS_SCHEMA)
     _record(spark, home, runs)
     _point_to(spark, f"{home}/latest", folder)
-    train.unpersist()
-    test.unpersist()
     return runs
 
 
@@ -345,22 +349,20 @@ def train_and_select(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_boosted(spark: SparkSession, tables_dir: str, trees: int = models.DEFAULT_TREES) -> DataFrame:
     """Default boosted trees (100 trees, depth 5, rate 0.1): saved with its features; test error."""
     prepare(spark)
-    train, test = kept_rows(spark, tables_dir)
+    train, test = stored_rows(prepared_training(spark, tables_dir))
     model, metrics = _fit_and_measure(
         "Boosted Model", models.boosted_trees(trees=trees), train, test
     )
     home = model_home(spark, tables_dir)
     models.save_model(model, None, f"{home}/boosted")
-    _release(train, test)
     return metrics
 
 
 def grid_search(spark: SparkSession, tables_dir: str, trees: int = models.DEFAULT_TREES) -> DataFrame:
     """Nine boosted-tree fits over depth and rate, the best one marked."""
     prepare(spark)
-    train, test = kept_rows(spark, tables_dir)
+    train, test = stored_rows(prepared_training(spark, tables_dir))
     results = models.fit_grid(models.grid(trees=trees), train, test)
-    _release(train, test)
     best = models.best_of(results)[0].index
     rows = [
         (p.index, p.depth, float(p.rate), float(m["mae"]), float(m["rmse"]), float(m["r2"]), p.index == best)

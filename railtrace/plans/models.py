@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from railtrace.plans.training import BASELINE_KEY, FEATURES, LABEL
+from railtrace.session import storage_root
 
 PREDICTION = "prediction"
 #: Default boosted-tree settings.
@@ -155,7 +156,7 @@ class TrainingCells:
     Boosting for squared error chooses splits and leaf values by sums of labels
     alone, so it learns the same from cells as from rows. It goes over its input
     several times per tree, in short jobs, so cells are dealt over as few tasks
-    as their number allows.
+    as their number allows, and stored, so that no job carries their origin along.
     """
 
     def __init__(self, train: DataFrame, label: str = LABEL, features: Sequence[str] = FEATURES):
@@ -165,11 +166,11 @@ class TrainingCells:
         rows = PipelineModel(self.prepared.stages[:-1]).transform(train).where(F.col(label).isNotNull())
         cells = rows.groupBy(*columns).agg(F.avg(label).alias("label"), F.count(label).cast("double").alias("weight"))
         cells = cells.persist()
+        storage_root(train.sparkSession)
         tasks = min(-(-cells.count() // CELLS_PER_TASK) or 1, train.sparkSession.sparkContext.defaultParallelism)
         # Cells in a fixed order make sums, and so models, repeatable.
         dealt = cells.repartition(tasks, *columns).sortWithinPartitions(*columns)
-        self.cells = assembler.transform(dealt).select("features", "label", "weight").persist()
-        self.cells.count()
+        self.cells = assembler.transform(dealt).select("features", "label", "weight").checkpoint().persist()
         cells.unpersist()
 
     def fit(self, estimator: GBTRegressor) -> PipelineModel:
@@ -226,13 +227,13 @@ def fit_grid(
 ) -> list[tuple[GridPoint, PipelineModel, dict]]:
     """Fit every grid point and measure each on ``test``.
 
-    Fits are submitted from several threads at once (by default one per
-    point, up to the cluster's default parallelism): each boosting round is
-    a chain of small jobs, so concurrent fits keep the executors busy. All
-    fits share the training cells.
+    A fit is a chain of small jobs, one per level of each tree, so fits run at
+    once from several threads, by default one per point. Where there are fewer
+    threads the deepest fits, which take longest, start first. All fits share
+    the training cells.
     """
     if parallelism is None:
-        parallelism = min(len(points), train.sparkSession.sparkContext.defaultParallelism)
+        parallelism = len(points)
 
     cells = TrainingCells(train)
 
@@ -242,7 +243,8 @@ def fit_grid(
         return point, model, metrics
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(one, points))
+        fits = {p.index: pool.submit(one, p) for p in sorted(points, key=lambda p: -p.depth)}
+        results = [fits[p.index].result() for p in points]
     cells.release()
     return results
 

@@ -89,6 +89,27 @@ def test_grid_order():
     assert points[4].run_name == "Boosted md=5, lr=0.05"
 
 
+def test_the_deepest_fits_start_first(spark, monkeypatch):
+    begun = []
+
+    class Cells:
+        def __init__(self, train):
+            pass
+
+        def fit(self, estimator):
+            begun.append(estimator.getMaxDepth())
+
+        def release(self):
+            pass
+
+    monkeypatch.setattr(models, "TrainingCells", Cells)
+    monkeypatch.setattr(models, "score", lambda model, test: test)
+    rows = spark.createDataFrame([(100.0, 110.0)], "travel_time_second double, prediction double")
+    results = models.fit_grid(models.grid(), rows, rows, parallelism=1)
+    assert begun == [7, 7, 7, 5, 5, 5, 3, 3, 3]
+    assert [point.index for point, _, _ in results] == list(range(9))
+
+
 def test_mean_model_falls_back_to_the_overall_mean(spark):
     train = spark.createDataFrame(
         [("a", 100.0), ("a", 120.0), ("b", 200.0)], "k string, travel_time_second double"
