@@ -16,7 +16,6 @@ from __future__ import annotations
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +23,7 @@ from pyspark.sql import types as T
 from railtrace.jobs.visits import eta_frame
 from railtrace.operators.visits import VISIT_KEY
 from railtrace.plans import models, training
+from railtrace.plans.boosting import BoostedTrees
 from railtrace.plans.versions import VersionedTable
 from railtrace.session import home_folder, prepare, storage_root
 from railtrace.sources.tables import PING_LOG, PREDICTION_REQUESTS, TIMETABLE, read_table, table_path
@@ -173,7 +173,7 @@ def predicted_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _fit_and_measure(run_name: str, estimator, train: DataFrame, test: DataFrame, label: str = training.LABEL):
     """Fit, then measure on ``test``; the one-row result is computed now so the cached rows can be released."""
-    if isinstance(estimator, GBTRegressor):
+    if isinstance(estimator, BoostedTrees):
         cells = models.TrainingCells(train, label)
         model = cells.fit(estimator)
         cells.release()

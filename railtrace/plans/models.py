@@ -18,11 +18,12 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Imputer, SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.feature import Bucketizer, Imputer, SQLTransformer, VectorAssembler
+from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from railtrace.plans.boosting import BoostedTrees, bin_edges
 from railtrace.plans.training import BASELINE_KEY, FEATURES, LABEL
 from railtrace.session import storage_root
 
@@ -125,8 +126,8 @@ def rolling_backtest(rows: DataFrame) -> DataFrame:
 FLAGGED_FEATURES = ["scheduled_travel_time_second", "departure_delay_time_second"]
 
 
-#: Cells that one task handles in a boosting round.
-CELLS_PER_TASK = 50_000
+#: Cells that one task of a boosted fit holds while the cluster has tasks to spare.
+CELLS_PER_TASK = 200_000
 
 
 def feature_stages(features: Sequence[str] = FEATURES) -> list:
@@ -143,42 +144,45 @@ def feature_stages(features: Sequence[str] = FEATURES) -> list:
     ]
 
 
-def boosted_trees(depth: int = DEFAULT_DEPTH, rate: float = DEFAULT_RATE, trees: int = DEFAULT_TREES):
+def boosted_trees(depth: int = DEFAULT_DEPTH, rate: float = DEFAULT_RATE, trees: int = DEFAULT_TREES) -> BoostedTrees:
     """Boosted trees over the cells of :class:`TrainingCells`."""
-    return GBTRegressor(
-        featuresCol="features", labelCol="label", weightCol="weight", maxIter=trees, maxDepth=depth, stepSize=rate, seed=MODEL_SEED
-    )
+    return BoostedTrees(trees, depth, rate)
 
 
 class TrainingCells:
-    """Training rows with equal features as one cell: their mean label, weighted by their number.
+    """Training rows whose features fall into equal bins as one cell: their mean label, weighted by their number.
 
     Boosting for squared error chooses splits and leaf values by sums of labels
-    alone, so it learns the same from cells as from rows. It goes over its input
-    several times per tree, in short jobs, so cells are dealt over as few tasks
-    as their number allows, and stored, so that no job carries their origin along.
+    alone, so it learns the same from cells as from binned rows. Cells are dealt
+    over as few tasks as their number allows, so that several fits can run at once.
     """
 
     def __init__(self, train: DataFrame, label: str = LABEL, features: Sequence[str] = FEATURES):
-        self.prepared = Pipeline(stages=feature_stages(features)).fit(train)
-        assembler = self.prepared.stages[-1]
+        spark = train.sparkSession
+        *stages, assembler = feature_stages(features)
+        filled = Pipeline(stages=stages).fit(train)
         columns = assembler.getInputCols()
-        rows = PipelineModel(self.prepared.stages[:-1]).transform(train).where(F.col(label).isNotNull())
-        cells = rows.groupBy(*columns).agg(F.avg(label).alias("label"), F.count(label).cast("double").alias("weight"))
-        cells = cells.persist()
-        storage_root(train.sparkSession)
-        tasks = min(-(-cells.count() // CELLS_PER_TASK) or 1, train.sparkSession.sparkContext.defaultParallelism)
+        self.columns = [f"b_{c}" for c in columns]
+        rows = filled.transform(train).where(F.col(label).isNotNull())
+        binned = Bucketizer(splitsArray=bin_edges(rows, columns), inputCols=columns, outputCols=self.columns)
+        self.prepared = [*filled.stages, binned]
+        self.grouped = (
+            binned.transform(rows)
+            .groupBy(*self.columns)
+            .agg(F.avg(label).alias("label"), F.count(label).cast("double").alias("weight"))
+            .persist()
+        )
+        storage_root(spark)
+        tasks = min(-(-self.grouped.count() // CELLS_PER_TASK) or 1, spark.sparkContext.defaultParallelism)
         # Cells in a fixed order make sums, and so models, repeatable.
-        dealt = cells.repartition(tasks, *columns).sortWithinPartitions(*columns)
-        self.cells = assembler.transform(dealt).select("features", "label", "weight").checkpoint().persist()
-        cells.unpersist()
+        self.cells = self.grouped.repartition(tasks).sortWithinPartitions(*self.columns).checkpoint()
 
-    def fit(self, estimator: GBTRegressor) -> PipelineModel:
+    def fit(self, estimator: BoostedTrees) -> PipelineModel:
         """A model that takes rows as they were before they became cells."""
-        return PipelineModel([*self.prepared.stages, estimator.fit(self.cells)])
+        return PipelineModel([*self.prepared, estimator.fit(self.cells, {estimator.inputCols: self.columns})])
 
     def release(self) -> None:
-        self.cells.unpersist()
+        self.grouped.unpersist()
 
 
 def random_forest(label: str = LABEL, seed: int = MODEL_SEED):
